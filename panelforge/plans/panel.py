@@ -22,9 +22,15 @@ KEYS = list(SERIES_KEYS)
 CP_COLUMNS = KEYS + ["ds", "y", "var1", "var2", "var3", "var4", "var5"]
 
 
-def load_current_panel(spark: SparkSession, data_dir: str, cluster_by_series: bool = True) -> DataFrame:
+def load_current_panel(spark: SparkSession, data_dir: str, cluster_by_series: bool = True,
+                       partitions: int | None = None) -> DataFrame:
     obs = read_table(spark, data_dir, "volume_obs", VOLUME_COLUMNS)
-    return reduce_current(obs, cluster_by_series=cluster_by_series)
+    return reduce_current(obs, cluster_by_series=cluster_by_series, partitions=partitions)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partition count for per-series Python fits: a few tasks per core."""
+    return max(8, 4 * spark.sparkContext.defaultParallelism)
 
 
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:

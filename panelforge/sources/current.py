@@ -23,7 +23,8 @@ from panelforge.functions.columns import month_end, nan_to_null
 VALUE_COLUMNS = ("y",) + REGRESSORS
 
 
-def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True) -> DataFrame:
+def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
+                  partitions: int | None = None) -> DataFrame:
     """One row per (market_code, product_code, month end of ds): the latest load.
 
     ``ds`` becomes the month end, NaN becomes NULL and codes are compared
@@ -34,7 +35,10 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True) -> Data
     With ``cluster_by_series`` the rows are hash-partitioned by series before
     the reduction.  That partitioning satisfies the aggregate and every later
     window or grouped fit keyed by series, so the whole per-series job runs on
-    a single shuffle.
+    a single shuffle.  ``partitions`` fixes the partition count; jobs that
+    run a Python fit per series pass one sized to the cluster, since adaptive
+    execution would otherwise merge small partitions by bytes and leave the
+    fits on too few tasks.
     """
     keys = list(SERIES_KEYS)
     src = volume_obs.select(
@@ -46,7 +50,7 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True) -> Data
         ).alias("r"),
     )
     if cluster_by_series:
-        src = src.repartition(*keys)
+        src = src.repartition(partitions, *keys) if partitions else src.repartition(*keys)
     picked = src.groupBy(*keys, "m").agg(F.max("r").alias("r"))
     return picked.select(
         *keys, F.col("m").alias("ds"),
