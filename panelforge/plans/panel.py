@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelforge import SERIES_KEYS
 from panelforge.operators import features as feat
-from panelforge.operators.series import split_by_date
+from panelforge.operators.series import label_split
 from panelforge.sources.current import current_panel as reduce_current
 from panelforge.sources.tables import VOLUME_COLUMNS, publish_table, read_table
 
@@ -97,9 +97,7 @@ def train_test_split(spark: SparkSession, data_dir: str,
     """Label every current-panel row 'train' (before the split date) or
     'test' (on or after it)."""
     cp = load_current_panel(spark, data_dir, cluster_by_series=False).select(*KEYS, "ds", "y")
-    train, test = split_by_date(cp, split_date, "ds")
-    return (train.withColumn("sample", F.lit("train"))
-            .unionByName(test.withColumn("sample", F.lit("test"))))
+    return label_split(cp, split_date, "ds", "sample")
 
 
 def market_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,10 +65,12 @@ def _batch_rows(batch: DataFrame) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    """Whether ``path`` exists, asked through the reader API."""
+    try:
+        spark.read.format("text").load(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def read_panel_table(spark: SparkSession, table_path: str) -> DataFrame:
