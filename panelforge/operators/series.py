@@ -117,3 +117,21 @@ def fold_rows(kept: DataFrame, keys: Sequence[str] = SERIES_KEYS, horizon: int =
         "test_step": F.col("pos") - train_end + 1,
     })
     return out.filter((F.col("pos") >= train_start) & (F.col("pos") < train_end + horizon))
+
+
+def distinct_series(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The series of a panel, one row each."""
+    return df.select(*keys).distinct()
+
+
+def last_observed(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col: str = "ds",
+                  out_col: str = "origin") -> DataFrame:
+    """Latest date per series: the forecast origin."""
+    return df.groupBy(*keys).agg(F.max(time_col).alias(out_col))
+
+
+def fold_cutoffs(folds: DataFrame, keys: Sequence[str] = SERIES_KEYS,
+                 time_col: str = "ds") -> DataFrame:
+    """Last training date of every series and fold (rows from :func:`fold_rows`)."""
+    return folds.filter(F.col("training_data")).groupBy(*keys, "split_key").agg(
+        F.max(time_col).alias("cutoff"))
