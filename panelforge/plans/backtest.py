@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from panelforge import SERIES_KEYS
 from panelforge.operators import series as ser
-from panelforge.plans.panel import load_current_panel
+from panelforge.plans.panel import load_current_panel, Y_ONLY
 
 KEYS = list(SERIES_KEYS)
 
 
 def backtest_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate status of every current series for the six-fold backtest."""
-    cp = load_current_panel(spark, data_dir)
+    cp = load_current_panel(spark, data_dir, values=Y_ONLY)
     return ser.backtest_eligibility(cp, KEYS, "y").select(
         *KEYS, "n_kept", "n_distinct_y", "status")
 
@@ -43,12 +43,12 @@ def panel_folds(cp: DataFrame, window_type: str = "rolling") -> DataFrame:
 
 def rolling_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six rolling folds (training window, cutoff, test window) per eligible series."""
-    return panel_folds(load_current_panel(spark, data_dir), "rolling")
+    return panel_folds(load_current_panel(spark, data_dir, values=Y_ONLY), "rolling")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six expanding folds, always training from the first kept row."""
-    return panel_folds(load_current_panel(spark, data_dir), "expanding")
+    return panel_folds(load_current_panel(spark, data_dir, values=Y_ONLY), "expanding")
 
 
 def seasonal_naive_backtest_rows(cp: DataFrame, season: int = 12) -> DataFrame:
@@ -68,4 +68,4 @@ def seasonal_naive_backtest_rows(cp: DataFrame, season: int = 12) -> DataFrame:
 
 def seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling six-fold backtest of the seasonal naive forecaster."""
-    return seasonal_naive_backtest_rows(load_current_panel(spark, data_dir))
+    return seasonal_naive_backtest_rows(load_current_panel(spark, data_dir, values=Y_ONLY))

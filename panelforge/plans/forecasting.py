@@ -23,7 +23,7 @@ from panelforge.session import output_dir
 from panelforge.sources.current import current_plan as reduce_plan
 from panelforge.sources.tables import publish_table, read_table
 from panelforge.operators.features import training_matrix as build_matrix
-from panelforge.plans.panel import fit_partitions, load_current_panel
+from panelforge.plans.panel import fit_partitions, load_current_panel, Y_ONLY
 
 KEYS = list(SERIES_KEYS)
 
@@ -36,12 +36,13 @@ def last_month_end(origin: dt.date, k: int) -> dt.date:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark)).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark), values=Y_ONLY).select(
+        *KEYS, "ds", "y")
     return cp.filter(F.col("y").isNotNull())
 
 
 def panel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    cp = load_current_panel(spark, data_dir).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, values=Y_ONLY).select(*KEYS, "ds", "y")
     return build_matrix(cp, "y", gm.LAGS, KEYS, "ds")
 
 
@@ -91,7 +92,8 @@ def boosted_forecast_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- backtests
 
 def _backtest(spark: SparkSession, data_dir: str, regressors=()) -> DataFrame:
-    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark))
+    values = ("y", *regressors)
+    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark), values=values)
     return bt.backtest_series(cp, bt.dlt_predictor, regressors)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelforge import SERIES_KEYS
 from panelforge.operators import features as feat
 from panelforge.operators.series import label_split
+from panelforge.sources.current import VALUE_COLUMNS
 from panelforge.sources.current import current_panel as reduce_current
 from panelforge.sources.tables import VOLUME_COLUMNS, publish_table, read_table
 
@@ -23,9 +24,16 @@ CP_COLUMNS = KEYS + ["ds", "y", "var1", "var2", "var3", "var4", "var5"]
 
 
 def load_current_panel(spark: SparkSession, data_dir: str, cluster_by_series: bool = True,
-                       partitions: int | None = None) -> DataFrame:
-    obs = read_table(spark, data_dir, "volume_obs", VOLUME_COLUMNS)
-    return reduce_current(obs, cluster_by_series=cluster_by_series, partitions=partitions)
+                       partitions: int | None = None,
+                       values: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
+    """The current panel with the value columns ``values`` (all by default)."""
+    cols = ["market_code", "product_code", "ds", *values, "loaded_at"]
+    obs = read_table(spark, data_dir, "volume_obs", cols)
+    return reduce_current(obs, cluster_by_series=cluster_by_series, partitions=partitions,
+                          values=values)
+
+
+Y_ONLY = ("y",)
 
 
 def fit_partitions(spark: SparkSession) -> int:
@@ -43,26 +51,26 @@ def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, seasonality, previous value, log and first difference of volume
     for every series, written as the ``panel_features`` table."""
-    cp = load_current_panel(spark, data_dir).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, values=Y_ONLY).select(*KEYS, "ds", "y")
     out = feat.feature_pipeline(cp, target="y", keys=KEYS, time_col="ds", lags=(1,))
     return publish_table(spark, out, "panel_features")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing twelve-row mean and sample deviation of volume per series."""
-    cp = load_current_panel(spark, data_dir).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, values=Y_ONLY).select(*KEYS, "ds", "y")
     return feat.rolling_stats(cp, "y", 12, KEYS, "ds")
 
 
 def seasonal_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume minus its value twelve rows earlier in the same series."""
-    cp = load_current_panel(spark, data_dir).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, values=Y_ONLY).select(*KEYS, "ds", "y")
     return feat.seasonal_difference(cp, "y", 12, KEYS, "ds")
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled lag 1, 2, 3, 6, 12 and calendar design over all series."""
-    cp = load_current_panel(spark, data_dir).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, values=Y_ONLY).select(*KEYS, "ds", "y")
     return feat.training_matrix(cp, "y", (1, 2, 3, 6, 12), KEYS, "ds")
 
 
@@ -96,13 +104,14 @@ def train_test_split(spark: SparkSession, data_dir: str,
                      split_date: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
     """Label every current-panel row 'train' (before the split date) or
     'test' (on or after it)."""
-    cp = load_current_panel(spark, data_dir, cluster_by_series=False).select(*KEYS, "ds", "y")
+    cp = load_current_panel(spark, data_dir, cluster_by_series=False, values=Y_ONLY).select(
+        *KEYS, "ds", "y")
     return label_split(cp, split_date, "ds", "sample")
 
 
 def market_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total current volume per market and month end across all products."""
-    cp = load_current_panel(spark, data_dir, cluster_by_series=False)
+    cp = load_current_panel(spark, data_dir, cluster_by_series=False, values=Y_ONLY)
     return cp.groupBy("market_code", "ds").agg(
         F.sum("y").alias("y_total"),
         F.count(F.lit(1)).alias("n_series"),

@@ -14,6 +14,8 @@ group anywhere and cope with hot markets because each group is one series-month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ VALUE_COLUMNS = ("y",) + REGRESSORS
 
 
 def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  values: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """One row per (market_code, product_code, month end of ds): the latest load.
 
     ``ds`` becomes the month end, NaN becomes NULL and codes are compared
@@ -38,7 +41,10 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
     a single shuffle.  ``partitions`` fixes the partition count; jobs that
     run a Python fit per series pass one sized to the cluster, since adaptive
     execution would otherwise merge small partitions by bytes and leave the
-    fits on too few tasks.
+    fits on too few tasks.  ``values`` lists the value columns to carry:
+    the reduction keeps whole rows inside one struct, which Catalyst cannot
+    prune, so a job that needs only ``y`` asks for only ``y`` and the Parquet
+    scan reads nothing else.
     """
     keys = list(SERIES_KEYS)
     src = volume_obs.select(
@@ -46,7 +52,7 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
         month_end("ds").alias("m"),
         F.struct(
             F.col("loaded_at"), F.col("ds").alias("raw_ds"),
-            *[nan_to_null(c).alias(c) for c in VALUE_COLUMNS],
+            *[nan_to_null(c).alias(c) for c in values],
         ).alias("r"),
     )
     if cluster_by_series:
@@ -54,7 +60,7 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
     picked = src.groupBy(*keys, "m").agg(F.max("r").alias("r"))
     return picked.select(
         *keys, F.col("m").alias("ds"),
-        *[F.col(f"r.{c}").alias(c) for c in VALUE_COLUMNS],
+        *[F.col(f"r.{c}").alias(c) for c in values],
         F.col("r.loaded_at").alias("loaded_at"),
     )
 

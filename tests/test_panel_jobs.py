@@ -52,3 +52,16 @@ def test_features_use_one_exchange(spark, medium_dir):
     plan = feature_pipeline(cp)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
     assert "Python" not in plan
+
+
+def test_value_only_jobs_prune_the_scan(spark, medium_dir):
+    """A job on volume alone reads no regressor columns from Parquet."""
+    import re
+
+    from panelforge.operators.features import feature_pipeline
+
+    cp = panel.load_current_panel(spark, medium_dir, values=("y",)).select(
+        "market_code", "product_code", "ds", "y")
+    plan = feature_pipeline(cp)._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert schemas and all("var1" not in s for s in schemas), schemas
