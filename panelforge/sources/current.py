@@ -7,9 +7,10 @@ with the latest ``loaded_at``.  Planned regressors (`planned_drivers`) are
 versioned; the *current plan* keeps the latest ``created_at`` per series and
 month.
 
-Both reductions are one hash-partitioned aggregate (``max`` of a struct whose
-first field is the ordering time), so they need one shuffle, never collect a
-group anywhere and cope with hot markets because each group is one series-month.
+Both reductions are one aggregate (``max`` of a struct whose first field is
+the ordering time) with map-side partial aggregation, so repeats collapse
+before the shuffle, no group is ever collected, and hot markets spread
+because each group is one series-month.
 """
 
 from __future__ import annotations
@@ -35,16 +36,20 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
     rows) fall to the larger original ``ds`` and then the larger values, so the
     result does not depend on input order.
 
-    With ``cluster_by_series`` the rows are hash-partitioned by series before
-    the reduction.  That partitioning satisfies the aggregate and every later
-    window or grouped fit keyed by series, so the whole per-series job runs on
-    a single shuffle.  ``partitions`` fixes the partition count; jobs that
-    run a Python fit per series pass one sized to the cluster, since adaptive
-    execution would otherwise merge small partitions by bytes and leave the
-    fits on too few tasks.  ``values`` lists the value columns to carry:
-    the reduction keeps whole rows inside one struct, which Catalyst cannot
-    prune, so a job that needs only ``y`` asks for only ``y`` and the Parquet
-    scan reads nothing else.
+    The reduction is a hash aggregate on (series, month end) with map-side
+    partial aggregation, so repeated and restated loads collapse before the
+    shuffle: even a series-month holding a large share of all loads sends at
+    most one row per map task.  With ``cluster_by_series`` the reduced rows
+    are then hash-partitioned by series, which satisfies every later window,
+    grouped aggregate and grouped fit keyed by series; that second shuffle
+    moves only current rows, bounded per series by its calendar.
+    ``partitions`` fixes its partition count; jobs that run a Python fit per
+    series pass one sized to the cluster, since adaptive execution would
+    otherwise merge small partitions by bytes and leave the fits on too few
+    tasks.  ``values`` lists the value columns to carry: the reduction keeps
+    whole rows inside one struct, which Catalyst cannot prune, so a job that
+    needs only ``y`` asks for only ``y`` and the Parquet scan reads nothing
+    else.
     """
     keys = list(SERIES_KEYS)
     src = volume_obs.select(
@@ -55,14 +60,15 @@ def current_panel(volume_obs: DataFrame, cluster_by_series: bool = True,
             *[nan_to_null(c).alias(c) for c in values],
         ).alias("r"),
     )
-    if cluster_by_series:
-        src = src.repartition(partitions, *keys) if partitions else src.repartition(*keys)
     picked = src.groupBy(*keys, "m").agg(F.max("r").alias("r"))
-    return picked.select(
+    out = picked.select(
         *keys, F.col("m").alias("ds"),
         *[F.col(f"r.{c}").alias(c) for c in values],
         F.col("r.loaded_at").alias("loaded_at"),
     )
+    if cluster_by_series:
+        out = out.repartition(partitions, *keys) if partitions else out.repartition(*keys)
+    return out
 
 
 def current_plan(planned_drivers: DataFrame) -> DataFrame:

@@ -44,13 +44,15 @@ def test_split_requires_date_column(spark):
         split_by_date(df, "2024-01-31", "ds")
 
 
-def test_features_use_one_exchange(spark, medium_dir):
-    """Curation and features share the series partitioning: one shuffle, no Python."""
+def test_features_use_two_exchanges(spark, medium_dir):
+    """Loads are pre-aggregated map-side, reduced once, clustered by series
+    once, and the windows reuse that clustering: two shuffles, no Python."""
     from panelforge.operators.features import feature_pipeline
 
     cp = panel.load_current_panel(spark, medium_dir).select("market_code", "product_code", "ds", "y")
     plan = feature_pipeline(cp)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1, plan
+    assert plan.count("Exchange") == 2, plan
+    assert "partial_max" in plan
     assert "Python" not in plan
 
 
