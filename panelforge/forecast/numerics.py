@@ -7,8 +7,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def nelder_mead(f, x0, step=0.5, max_iter=400, tol=1e-10):
-    """Minimise ``f`` from ``x0``; returns (x, f(x), converged)."""
+def nelder_mead(f, x0, step=0.5, max_iter=400, tol=1e-9, xtol=1e-5):
+    """Minimise ``f`` from ``x0``; returns (x, f(x), converged).
+
+    Converged means the simplex values agree to ``tol`` (relative) and its
+    points to ``xtol`` in the (transformed) parameter space."""
     x0 = np.asarray(x0, dtype=float)
     k = len(x0)
     pts = [x0] + [x0 + step * np.eye(k)[i] for i in range(k)]
@@ -19,7 +22,7 @@ def nelder_mead(f, x0, step=0.5, max_iter=400, tol=1e-10):
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
         if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol) and \
-                max(np.max(np.abs(p - pts[0])) for p in pts[1:]) < 1e-7:
+                max(np.max(np.abs(p - pts[0])) for p in pts[1:]) < xtol:
             converged = True
             break
         centroid = np.mean(pts[:-1], axis=0)
