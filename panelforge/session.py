@@ -55,3 +55,38 @@ def output_dir(spark: SparkSession) -> str:
         return out.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/panelforge"
+
+
+def ship_package(spark: SparkSession, extra_packages: tuple[str, ...] = ()) -> str:
+    """Zip this package (and any ``extra_packages`` directories) and add it to
+    the session with ``addPyFile``, so Python workers on every executor can
+    import it whatever their working directory.  Returns the zip's path; the
+    zip is made once per process."""
+    import importlib
+    import os
+    import tempfile
+    import zipfile
+
+    cached = getattr(ship_package, "_shipped", {})
+    key = (id(spark.sparkContext), extra_packages)
+    if key in cached:
+        return cached[key]
+    here = os.path.dirname(os.path.abspath(__file__))
+    roots = [here] + [os.path.abspath(p) for p in extra_packages]
+    folder = tempfile.mkdtemp(prefix="panelforge-ship-")
+    path = os.path.join(folder, "panelforge_bundle.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root in roots:
+            base = os.path.dirname(root)
+            for dirpath, _, files in os.walk(root):
+                if "__pycache__" in dirpath:
+                    continue
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(dirpath, name)
+                        zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(path)
+    importlib.invalidate_caches()
+    cached[key] = path
+    ship_package._shipped = cached
+    return path
