@@ -67,3 +67,19 @@ def test_value_only_jobs_prune_the_scan(spark, medium_dir):
     plan = feature_pipeline(cp)._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("var1" not in s for s in schemas), schemas
+
+
+def test_null_keys_get_no_features_unless_asked(spark):
+    import datetime as dt
+
+    from panelforge.operators.features import feature_pipeline
+
+    rows = [("M", None, dt.date(2024, 1, 31), 1.0), ("M", None, dt.date(2024, 2, 29), 3.0),
+            ("M", "p", dt.date(2024, 1, 31), 2.0)]
+    df = spark.createDataFrame(rows, "market_code string, product_code string, ds date, y double")
+    plain = {(r.product_code, r.ds): r for r in feature_pipeline(df).collect()}
+    assert plain[(None, dt.date(2024, 2, 29))].trend is None
+    assert plain[("p", dt.date(2024, 1, 31))].trend == 0
+    grouped = {(r.product_code, r.ds): r for r in feature_pipeline(df, null_key_series=True).collect()}
+    assert grouped[(None, dt.date(2024, 2, 29))].trend == 1
+    assert grouped[(None, dt.date(2024, 2, 29))].y_diff_1 == 2.0
