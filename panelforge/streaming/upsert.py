@@ -9,9 +9,10 @@ change nothing.
 
 The table itself is the state, so the stream keeps no state store.  Restarts
 are safe: the stream's checkpoint records which files were processed, and the
-merge of batch N is first written complete to its own staging folder and only
-then copied over the touched months.  A batch replayed after a crash reuses a
-complete staging folder instead of merging again, so no row is lost or doubled.
+merge of a batch is first written complete to a staging folder, marked with
+the batch id, and only then copied over the touched months.  A batch replayed
+after a crash reuses a marked staging folder instead of merging again, so no
+row is lost or doubled.
 """
 
 from __future__ import annotations
@@ -78,11 +79,25 @@ def read_panel_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*PANEL_COLUMNS)
 
 
+def _marked_batch(spark: SparkSession, marker: str) -> int | None:
+    if not _exists(spark, marker):
+        return None
+    rows = spark.read.schema("batch_id bigint").json(marker).collect()
+    return rows[0]["batch_id"] if rows else None
+
+
 def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root: str) -> None:
-    """Merge one micro-batch into the month-partitioned panel table."""
+    """Merge one micro-batch into the month-partitioned panel table.
+
+    The merged months are first written to one staging folder, then a marker
+    records the batch id, then the touched months of the table are replaced
+    from the staging folder.  A replayed batch whose marker is already written
+    reuses the complete staging folder (the table may be half replaced);
+    otherwise the table is still intact and the merge is simply redone.  Each
+    batch overwrites the same staging folder, so storage stays bounded."""
     spark = batch.sparkSession
-    staging = f"{staging_root}/batch={batch_id}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    staging, marker = f"{staging_root}/merged", f"{staging_root}/marker"
+    if _marked_batch(spark, marker) != batch_id:
         updates = _latest(_batch_rows(batch))
         months = updates.select("ds").distinct()
         merged = updates
@@ -91,6 +106,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root:
             touched = stored.join(months, "ds", "left_semi").select(*updates.columns)
             merged = _latest(touched.unionByName(updates))
         merged.write.mode("overwrite").partitionBy("ds").parquet(staging)
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write \
+            .mode("overwrite").json(marker)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").parquet(table_path))

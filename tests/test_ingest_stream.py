@@ -121,3 +121,21 @@ def test_stream_job_matches_reference_sql(spark, data_root):
 
     data_dir = os.path.join(data_root, "sf0.001")
     assert_same(stream.panel_upsert_stream(spark, data_dir), reference_sql("current_panel"), data_dir)
+
+
+def test_replayed_batch_after_partial_table_write(spark, data_root):
+    """A batch replayed after its marker was written reuses the staging folder,
+    even when the table lost the touched months in between."""
+    from panelforge.streaming import upsert
+
+    obs = spark.read.parquet(os.path.join(data_root, "sf0.001", "volume_obs.parquet"))
+    scratch = tempfile.mkdtemp(prefix="replay-")
+    table, staging = os.path.join(scratch, "table"), os.path.join(scratch, "staging")
+    first, second = obs.randomSplit([0.5, 0.5], seed=3)
+    upsert.merge_batch(first, 0, table, staging)
+    upsert.merge_batch(second, 1, table, staging)
+    want = upsert.read_panel_table(spark, table).collect()
+    # the replay of batch 1 must not depend on what the table holds now
+    upsert.merge_batch(second.limit(0), 1, table, staging)
+    got = upsert.read_panel_table(spark, table).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
