@@ -197,9 +197,11 @@ def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime
     if run_time is None:
         run_time = read_table(spark, data_dir, "volume_obs", ["loaded_at"]).agg(
             F.max("loaded_at")).first()[0]
+    # a wall-clock literal: the same run time whatever the session time zone
+    run_ts = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
     runs = long.select(*KEYS, "ds", "tsmodel", "value",
-                       cycle_label(F.lit(run_time).cast("date")).alias("reporting"),
-                       F.lit(run_time).cast("timestamp_ntz").alias("runtime_timestamp"))
+                       cycle_label(run_ts.cast("date")).alias("reporting"),
+                       run_ts.alias("runtime_timestamp"))
     (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("runtime_timestamp").parquet(f"{output_dir(spark)}/forecast_runs"))
     wide = long.groupBy(*KEYS, "ds").agg(*[
