@@ -179,7 +179,8 @@ def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime
     same run time replaces its own rows."""
     hist = publish_table(spark, history(spark, data_dir), "forecast_history")
     hist = hist.repartition(fit_partitions(spark), *KEYS)
-    matrix = panel_matrix(spark, data_dir)
+    # written once: both boosted models train on it without recomputing it
+    matrix = publish_table(spark, panel_matrix(spark, data_dir), "forecast_matrix")
     parts = {
         "gbt_light": gm.tree_recursive(hist, gm.fit_gbt(matrix, gm.GBT_LIGHT), horizon,
                                        out_col="value", run_tag="combined_light"),
