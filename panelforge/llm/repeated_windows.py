@@ -225,8 +225,8 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
             rows.append((left, len(value), len(value) - len(left), len(own)))
         return pd.DataFrame(rows, columns=["bytes", "n_bytes", "n_removed", "n_spans"])
 
-    joined = keyed.join(spans.select(F.col("key").alias("_key"), "spans"), "_key", "left")
-    return joined.select(*(F.col(c) for c in docs.columns), kept("_text", "spans").alias("kept"))
+    joined = keyed.join(spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
+    return joined.select(*(F.col(c) for c in docs.columns), kept("_text", "_spans").alias("kept"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
