@@ -53,7 +53,7 @@ def fit_models(history: DataFrame, forecaster, keys: Sequence[str] = SERIES_KEYS
         y = pdf[target].to_numpy(dtype=float)
         try:
             params = json.dumps(forecaster.fit(y))
-        except (ValueError, ArithmeticError, np.linalg.LinAlgError):
+        except Exception:  # a series whose model fails has no parameters and no forecast
             params = None
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(origin=pdf[time_col].iloc[-1], nobs=len(y), params=params)
@@ -73,8 +73,12 @@ def predict_models(model_table: DataFrame, forecaster, horizon: int = 12,
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                vals = ([None] * horizon if rec["params"] is None
-                        else forecaster.predict(json.loads(rec["params"]), horizon))
+                vals = [None] * horizon
+                if rec["params"] is not None:
+                    try:
+                        vals = list(forecaster.predict(json.loads(rec["params"]), horizon))
+                    except Exception:  # as in fitting
+                        pass
                 for i, v in enumerate(vals, start=1):
                     out.append({**{k: rec[k] for k in keys}, "origin": rec["origin"], "step": i,
                                 out_col: None if v is None else float(v)})

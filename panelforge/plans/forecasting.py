@@ -21,7 +21,7 @@ from panelforge.functions.cycles import cycle_label
 from panelforge.operators.regression import complete_rows
 from panelforge.session import output_dir
 from panelforge.sources.current import current_plan as reduce_plan
-from panelforge.sources.tables import publish_table, read_table
+from panelforge.sources.tables import publish_table, read_table, store_intermediate
 from panelforge.operators.features import training_matrix as build_matrix
 from panelforge.plans.panel import fit_partitions, load_current_panel, Y_ONLY
 
@@ -91,26 +91,30 @@ def boosted_forecast_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backtests
 
-def _backtest(spark: SparkSession, data_dir: str, regressors=()) -> DataFrame:
+def _backtest(spark: SparkSession, data_dir: str, name: str, regressors=()) -> DataFrame:
+    """Fit once and store all rows; the status of every series is also published as
+    the table ``<name>_status``."""
     values = ("y", *regressors)
     cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark), values=values)
-    return bt.backtest_series(cp, bt.dlt_predictor, regressors)
+    result = store_intermediate(spark, bt.backtest_series(cp, bt.dlt_predictor, regressors), name)
+    publish_table(spark, bt.statuses(result), f"{name}_status")
+    return result
 
 
 def dlt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six rolling folds of the damped local trend model: test rows with
     cutoffs and predictions for every series that passed the gate and fitted."""
-    return bt.predictions(_backtest(spark, data_dir))
+    return bt.predictions(_backtest(spark, data_dir, "dlt_backtest"))
 
 
 def dlt_backtest_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`dlt_backtest`, with var1..var5 as regressors."""
-    return bt.predictions(_backtest(spark, data_dir, REGRESSORS))
+    return bt.predictions(_backtest(spark, data_dir, "dlt_backtest_regressors", REGRESSORS))
 
 
 def backtest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: whether the damped-trend backtest ran, was gated or failed."""
-    return bt.statuses(_backtest(spark, data_dir))
+    return bt.statuses(_backtest(spark, data_dir, "dlt_backtest"))
 
 
 # ---------------------------------------------------------------- regressors from plans
@@ -160,7 +164,7 @@ def custom_forecaster(spark: SparkSession, data_dir: str, forecaster=None,
     forecasts are predicted from that table."""
     forecaster = forecaster or custom.SeasonalNaive()
     fitted = custom.fit_models(history(spark, data_dir), forecaster)
-    stored = publish_table(spark, fitted, "custom_models")
+    stored = store_intermediate(spark, fitted, "custom_models")
     return custom.predict_models(stored, forecaster, horizon)
 
 
@@ -175,12 +179,12 @@ def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime
 
     All models fit the same stored history.  Their long rows are unioned and
     pivoted in one aggregate (rows from any model are kept), and appended to
-    the ``forecast_runs`` table partitioned by run time, so a rerun with the
+    the ``forecast_runs`` table, which has the columns of ``long_forecasts``, so a rerun with the
     same run time replaces its own rows."""
-    hist = publish_table(spark, history(spark, data_dir), "forecast_history")
+    hist = store_intermediate(spark, history(spark, data_dir), "forecast_history")
     hist = hist.repartition(fit_partitions(spark), *KEYS)
     # written once: both boosted models train on it without recomputing it
-    matrix = publish_table(spark, panel_matrix(spark, data_dir), "forecast_matrix")
+    matrix = store_intermediate(spark, panel_matrix(spark, data_dir), "forecast_matrix")
     parts = {
         "gbt_light": gm.tree_recursive(hist, gm.fit_gbt(matrix, gm.GBT_LIGHT), horizon,
                                        out_col="value", run_tag="combined_light"),
@@ -194,15 +198,16 @@ def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime
     for name in COMBINED_MODELS:
         p = parts[name].select(*KEYS, "ds", F.lit(name).alias("tsmodel"), "value")
         long = p if long is None else long.unionByName(p)
-    long = publish_table(spark, long, "forecast_long")
+    long = store_intermediate(spark, long, "forecast_long")
     if run_time is None:
         run_time = read_table(spark, data_dir, "volume_obs", ["loaded_at"]).agg(
             F.max("loaded_at")).first()[0]
     # a wall-clock literal: the same run time whatever the session time zone
     run_ts = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
-    runs = long.select(*KEYS, "ds", "tsmodel", "value",
+    runs = long.select(*KEYS, "ds", F.lit(None).cast("double").alias("actuals"),
+                       F.lit(None).cast("string").alias("features_mapping"),
                        cycle_label(run_ts.cast("date")).alias("reporting"),
-                       run_ts.alias("runtime_timestamp"))
+                       run_ts.alias("runtime_timestamp"), "tsmodel", "value")
     (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("runtime_timestamp").parquet(f"{output_dir(spark)}/forecast_runs"))
     wide = long.groupBy(*KEYS, "ds").agg(*[

@@ -33,28 +33,18 @@ def build_session(master: str | None = None, app_name: str = "panelforge",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs that cut lineage need it."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage so "
-            "iterative jobs can cut their lineage")
-    sc.setCheckpointDir(conf_dir)
-    return sc.getCheckpointDir() or conf_dir
-
-
 def output_dir(spark: SparkSession) -> str:
-    """Folder for curated tables: ``panelforge.output.dir`` or the warehouse."""
+    """Folder for curated tables: ``panelforge.output.dir``, else a folder in
+    ``spark.checkpoint.dir``.  A session on one machine may have neither and uses its
+    warehouse; on a cluster that is an error, as machines may not share it."""
     out = spark.conf.get(OUTPUT_DIR_CONF, None)
     if out:
         return out.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/panelforge"
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    master = spark.sparkContext.master
+    if not shared and (not master.startswith("local") or master.startswith("local-cluster")):
+        raise RuntimeError(f"set {OUTPUT_DIR_CONF} to a folder that all machines share")
+    return (shared or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") + "/panelforge"
 
 
 def ship_package(spark: SparkSession, extra_packages: tuple[str, ...] = ()) -> str:

@@ -7,6 +7,7 @@ filters written after them are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +51,9 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str,
     path = f"{output_dir(spark)}/{name}"
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def store_intermediate(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a folder of its own and read back.  Results of
+    different runs stay readable side by side."""
+    return publish_table(spark, df, f"_runs/{name}-{uuid.uuid4().hex}")

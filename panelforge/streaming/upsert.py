@@ -98,18 +98,19 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root:
     spark = batch.sparkSession
     staging, marker = f"{staging_root}/merged", f"{staging_root}/marker"
     if _marked_batch(spark, marker) != batch_id:
-        updates = _latest(_batch_rows(batch))
-        months = updates.select("ds").distinct()
+        updates = _latest(_batch_rows(batch)).persist()
+        months = [row.ds for row in updates.select("ds").distinct().collect()]
         merged = updates
         if _exists(spark, table_path):
             stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
-            touched = stored.join(months, "ds", "left_semi").select(*updates.columns)
+            touched = stored.filter(F.col("ds").isin(months)).select(*updates.columns)
             merged = _latest(touched.unionByName(updates))
-        merged.write.mode("overwrite").partitionBy("ds").parquet(staging)
+        merged.repartition("ds").write.mode("overwrite").partitionBy("ds").parquet(staging)
+        updates.unpersist()
         spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write \
             .mode("overwrite").json(marker)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.repartition("ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").parquet(table_path))
 
 

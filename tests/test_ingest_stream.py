@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import ingest, panel, reference_sql
+from panelforge.sources import uploads as up
 from tests.oracle import assert_same
 
 MISSING = {"", "NA", "N/A", "null", "NaN"}
@@ -139,3 +140,11 @@ def test_replayed_batch_after_partial_table_write(spark, data_root):
     upsert.merge_batch(second.limit(0), 1, table, staging)
     got = upsert.read_panel_table(spark, table).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_numbers_need_digits_and_unreadable_lines_are_rejected(spark):
+    lines = ["market_code,product_code,product_name,ds,y,var1,var2", "MX,A,x,2024-01-31,.5,1,2", "MX,B,x,2024-01-31,0.5e1,1,2",
+             "MX,C\rD,x,2024-01-31,1,1,2", "MX,E,x,2024-01-31x,1,1,2"]
+    df = spark.createDataFrame([(1, "f", i + 1, t) for i, t in enumerate(lines)], up.UPLOAD_SCHEMA)
+    got = {r.line_no: r.reason for r in up.parse_uploads(df).collect()}
+    assert got == {2: "bad_number", 3: None, 4: "field_count", 5: "bad_date"}
