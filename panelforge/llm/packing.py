@@ -24,7 +24,7 @@ from panelforge.llm.storage import read_table
 
 END_OF_DOCUMENT = 1
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
@@ -44,27 +44,34 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("Q", [0])
+        self.known: dict[str | tuple[str], int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` as unsigned 32-bit numbers."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers.
+
+        Words are remembered with the space before them; what a text begins with
+        has none and is a key of its own kind."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        parts = AFTER_WORD.split(text)
-        parts[1:] = [" " + p for p in parts[1:]]
-        new = [p for p in dict.fromkeys(parts) if p not in self.known]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        parts, sizes = [], []
+        for text in texts:
+            first, *words = AFTER_WORD.split(text)
+            parts.append((first,))
+            parts += words
+            sizes.append(len(words) + 1)
+        new = list(set(parts).difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast([" " + p if isinstance(p, str) else p[0] for p in new], add_special_tokens=False)
+        for part, found in zip(new, encoded):
             self.known[part] = len(self.ends) - 1
             self.ids.extend(found.ids)
             self.ends.append(len(self.ids))
         which = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-        ends = np.frombuffer(self.ends, np.uint64).astype(np.int64) if len(parts) > 1000 else None
-        lo = ends[which] if ends is not None else np.fromiter((self.ends[k] for k in which), np.int64, len(which))
-        hi = ends[which + 1] if ends is not None else np.fromiter((self.ends[k + 1] for k in which), np.int64, len(which))
-        sizes = hi - lo
-        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(lo, sizes)
-        return np.frombuffer(self.ids, np.uint32)[at] if len(at) else np.empty(0, np.uint32)
+        ends = np.frombuffer(self.ends, np.int64)
+        lo, counts = ends[which], ends[which + 1] - ends[which]
+        at = np.arange(counts.sum()) + np.repeat(lo - np.cumsum(counts) + counts, counts)
+        ids = np.frombuffer(self.ids, np.uint32)[at] if len(at) else np.empty(0, np.uint32)
+        return np.split(ids, np.cumsum(counts)[np.cumsum(sizes)[:-1] - 1])
 
 
 class Packer:
@@ -135,8 +142,8 @@ def _pack(path: str, length: int) -> Callable:
             for batch in batches:
                 ids = batch["doc_id"].astype("Int64").tolist()
                 for first, group in text_groups(batch["text"].tolist()):
-                    for k, text in enumerate(group):
-                        tokens = np.append(tokenizer.encode(text.decode("utf-8", "replace")), np.uint32(END_OF_DOCUMENT))
+                    for k, found in enumerate(tokenizer.encode([text.decode("utf-8", "replace") for text in group])):
+                        tokens = np.append(found, np.uint32(END_OF_DOCUMENT))
                         yield from packer.add((ids[first + k], len(tokens)), tokens)
             yield from packer.close()
 

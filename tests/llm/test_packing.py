@@ -28,8 +28,9 @@ def test_word_by_word_ids_equal_whole_text_ids(path):
     words, whole = WordTokenizer(path), reference(path)
     rng = np.random.default_rng(2)
     pieces = [" ", "  ", "\n", "\t", "a", "Be", "9", ".", "é", "'s", "　", "!?", "the"]
-    for text in ODD + ["".join(rng.choice(pieces, 30)) for _ in range(300)]:
-        assert words.encode(text).tolist() == whole(text), repr(text)
+    texts = ODD + ["".join(rng.choice(pieces, 30)) for _ in range(300)]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert ids.tolist() == whole(text), repr(text)
 
 
 def test_round_trip_and_padding(spark, path):
