@@ -12,6 +12,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,31 @@ from panelforge.llm.storage import read_table
 END_OF_DOCUMENT = 1
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
-AFTER_WORD = re.compile(r"(?<=\S) ")
+#: What the tokenizer counts as white space.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the white space before it, or white space at the end.
+PART = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: A part with a single space or line break, and how the vocabulary writes these two.
+PLAIN_PART, PLAIN_MARKS = re.compile(r"[ \n]\S"), ("Ġ", "Ċ")
+
+
+class Numbers(dict):
+    """Numbers keys as they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        self.new.append(key)
+        return number
 
 
 class WordTokenizer:
-    """Ids of a byte-level BPE tokenizer file, remembering those of frequent words.
+    """Ids of a byte-level BPE tokenizer file, remembering those of words.
 
-    Such a tokenizer never joins a space to the word before it, so a text may be
-    cut before every space that follows a word.  Names of special tokens in a text
-    are ordinary text."""
+    Such a tokenizer never joins white space to the word before it, so a text may be
+    cut there.  Names of special tokens in a text are ordinary text."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -41,37 +59,51 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_part[[i for token, i in vocabulary.items() if token.startswith(PLAIN_MARKS)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str | tuple[str], int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.known = Numbers()
+        self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
+
+    def learn(self, parts: list[str]) -> None:
+        """Remember the ids of new parts.  Plain ones are encoded as one text, in which
+        only their first ids begin with a space or line break."""
+        plain = np.fromiter((PLAIN_PART.match(p) is not None for p in parts), bool, len(parts))
+        text = "".join(compress(parts, plain))
+        others = self.tokenizer.encode_batch_fast([text, *compress(parts, ~plain)], add_special_tokens=False)
+        ids = [np.array(found.ids, np.uint32) for found in others]
+        sizes = np.empty(len(parts), np.int64)
+        sizes[plain] = np.diff(np.append(np.flatnonzero(self.begins_part[ids[0]]), len(ids[0])))
+        sizes[~plain] = [len(x) for x in ids[1:]]
+        starts = np.empty_like(sizes)
+        order = np.argsort(~plain, kind="stable")
+        starts[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        self.ids.frombytes(np.concatenate(ids).tobytes())
+        self.starts.frombytes(starts.tobytes())
+        self.sizes.frombytes(sizes.tobytes())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit numbers.
-
-        Words are remembered with the space before them; what a text begins with
-        has none and is a key of its own kind."""
+        """The ids of each text as unsigned 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        parts, sizes = [], []
-        for text in texts:
-            first, *words = AFTER_WORD.split(text)
-            parts.append((first,))
-            parts += words
-            sizes.append(len(words) + 1)
-        new = list(set(parts).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([" " + p if isinstance(p, str) else p[0] for p in new], add_special_tokens=False)
-        for part, found in zip(new, encoded):
-            self.known[part] = len(self.ends) - 1
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
-        which = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-        ends = np.frombuffer(self.ends, np.int64)
-        lo, counts = ends[which], ends[which + 1] - ends[which]
-        at = np.arange(counts.sum()) + np.repeat(lo - np.cumsum(counts) + counts, counts)
-        ids = np.frombuffer(self.ids, np.uint32)[at] if len(at) else np.empty(0, np.uint32)
-        return np.split(ids, np.cumsum(counts)[np.cumsum(sizes)[:-1] - 1])
+        found = [PART.findall(text) for text in texts]
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(found)), np.int64)
+        if self.known.new:
+            self.learn(self.known.new)
+            self.known.new = []
+        lo, counts = np.frombuffer(self.starts, np.int64)[which], np.frombuffer(self.sizes, np.int64)[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.frombuffer(self.ids, np.uint32)[np.arange(ends[-1]) + np.repeat(lo - ends[:-1], counts)]
+        return np.split(ids, ends[np.cumsum([len(parts) for parts in found])[:-1]])
+
+
+@lru_cache(1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that later ones know its words."""
+    return WordTokenizer(path)
 
 
 class Packer:
@@ -131,7 +163,7 @@ class Packer:
 
 def _pack(path: str, length: int) -> Callable:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, packer = WordTokenizer(path), Packer(length)
+        tokenizer, packer = worker_tokenizer(path), Packer(length)
         sequence, out, size = TaskContext.get().partitionId() << 33, [], 0
         columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"]
 
