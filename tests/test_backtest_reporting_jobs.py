@@ -22,6 +22,7 @@ JOBS = {
     "model_aliases": reporting.model_aliases,
     "model_list": reporting.model_list,
     "publish_wide_forecast": reporting.publish_wide_forecast,
+    "forecast_accuracy": reporting.forecast_accuracy,
 }
 
 
@@ -31,7 +32,7 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("name", ["rolling_folds", "seasonal_naive_backtest", "publish_wide_forecast",
-                                  "current_plan"])
+                                  "current_plan", "forecast_accuracy"])
 def test_job_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     assert_same(JOBS[name](spark, odd), reference_sql(name), odd)
