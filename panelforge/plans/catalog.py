@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelforge.plans import (backtest, diagnostics, forecasting, ingest, panel, profile,
+from panelforge.plans import (backtest, diagnostics, forecasting, ingest, model_backtests, panel, profile,
                               regression, reporting, stream)
 
 JOB_MODULES = (panel, profile, backtest, reporting, ingest, stream, diagnostics, regression,
-               forecasting)
+               forecasting, model_backtests)
 
 EXCLUDED = {"load_current_panel", "fit_partitions", "history", "panel_matrix", "fold_summary",
             "panel_folds", "seasonal_naive_backtest_rows", "coefficient_frame", "read_upload_lines",
-            "last_month_end"}
+            "last_month_end", "holdout_errors", "model_forecasts", "append_run"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,23 +7,26 @@ month, from the same history: current-panel rows with a value.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge import REGRESSORS, SERIES_KEYS
-from panelforge.forecast import backtest as bt
 from panelforge.forecast import custom, models, per_series
 from panelforge.forecast import global_models as gm
-from panelforge.functions.cycles import cycle_label
+from panelforge.functions.cycles import cycle_label, parse_cycle
 from panelforge.operators.regression import complete_rows
+from panelforge.operators.reporting import publish_wide_view
 from panelforge.session import output_dir
 from panelforge.sources.current import current_plan as reduce_plan
-from panelforge.sources.tables import publish_table, read_table, store_intermediate
+from panelforge.sources.tables import read_table, store_intermediate
 from panelforge.operators.features import training_matrix as build_matrix
 from panelforge.plans.panel import fit_partitions, load_current_panel, Y_ONLY
+from panelforge.plans.reporting import LONG_COLUMNS
 
 KEYS = list(SERIES_KEYS)
 
@@ -36,7 +39,7 @@ def last_month_end(origin: dt.date, k: int) -> dt.date:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark), values=Y_ONLY).select(
+    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark, data_dir), values=Y_ONLY).select(
         *KEYS, "ds", "y")
     return cp.filter(F.col("y").isNotNull())
 
@@ -89,41 +92,13 @@ def boosted_forecast_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     return gm.tree_recursive(history(spark, data_dir), model, out_col="gbt_deep", run_tag="gbt_deep")
 
 
-# ---------------------------------------------------------------- backtests
-
-def _backtest(spark: SparkSession, data_dir: str, name: str, regressors=()) -> DataFrame:
-    """Fit once and store all rows; the status of every series is also published as
-    the table ``<name>_status``."""
-    values = ("y", *regressors)
-    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark), values=values)
-    result = store_intermediate(spark, bt.backtest_series(cp, bt.dlt_predictor, regressors), name)
-    publish_table(spark, bt.statuses(result), f"{name}_status")
-    return result
-
-
-def dlt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six rolling folds of the damped local trend model: test rows with
-    cutoffs and predictions for every series that passed the gate and fitted."""
-    return bt.predictions(_backtest(spark, data_dir, "dlt_backtest"))
-
-
-def dlt_backtest_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`dlt_backtest`, with var1..var5 as regressors."""
-    return bt.predictions(_backtest(spark, data_dir, "dlt_backtest_regressors", REGRESSORS))
-
-
-def backtest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: whether the damped-trend backtest ran, was gated or failed."""
-    return bt.statuses(_backtest(spark, data_dir, "dlt_backtest"))
-
-
 # ---------------------------------------------------------------- regressors from plans
 
 def damped_trend_regressors(spark: SparkSession, data_dir: str,
                             origin: dt.date = dt.date(2026, 6, 30), horizon: int = 12) -> DataFrame:
     """Damped local trend with var1..var5 as regressors, forecast over the
     current plan's months for series whose history ends at ``origin``."""
-    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark))
+    cp = load_current_panel(spark, data_dir, partitions=fit_partitions(spark, data_dir))
     hist = complete_rows(cp.select(*KEYS, "ds", "y", *REGRESSORS), ["y", *REGRESSORS])
     plan = reduce_plan(read_table(spark, data_dir, "planned_drivers")).select(*KEYS, "ds", *REGRESSORS)
     months = [last_month_end(origin, k) for k in range(1, horizon + 1)]
@@ -173,18 +148,21 @@ def custom_forecaster(spark: SparkSession, data_dir: str, forecaster=None,
 COMBINED_MODELS = ("gbt_light", "gbt_deep", "auto_arima", "theta", "damped_trend")
 
 
-def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None,
-                      horizon: int = 12) -> DataFrame:
-    """Five models side by side for every series and forecast month.
+RUN_SCHEMA = ("market_code string, product_code string, ds date, actuals double, features_mapping string, "
+              "reporting string, runtime_timestamp timestamp_ntz, tsmodel string, value double")
+#: Settings stored with every forecast: the same for all models of a run.
+MODEL_INPUTS = json.dumps({"lags": gm.LAGS, "calendar": ["year", "month"]})
 
-    All models fit the same stored history.  Their long rows are unioned and
-    pivoted in one aggregate (rows from any model are kept), and appended to
-    the ``forecast_runs`` table, which has the columns of ``long_forecasts``, so a rerun with the
-    same run time replaces its own rows."""
-    hist = store_intermediate(spark, history(spark, data_dir), "forecast_history")
-    hist = hist.repartition(fit_partitions(spark), *KEYS)
+
+def model_forecasts(spark: SparkSession, panel: DataFrame, horizon: int, partitions: int) -> DataFrame:
+    """Long forecasts (series, ``ds``, ``tsmodel``, ``value``) of five models for the
+    ``horizon`` month ends after each series' last value in ``panel``, stored.
+
+    All models fit the same stored rows."""
+    panel = store_intermediate(spark, panel.select(*KEYS, "ds", "y"), "forecast_panel")
+    hist = panel.filter(F.col("y").isNotNull()).repartition(partitions, *KEYS)
     # written once: both boosted models train on it without recomputing it
-    matrix = store_intermediate(spark, panel_matrix(spark, data_dir), "forecast_matrix")
+    matrix = store_intermediate(spark, build_matrix(panel, "y", gm.LAGS, KEYS, "ds"), "forecast_matrix")
     parts = {
         "gbt_light": gm.tree_recursive(hist, gm.fit_gbt(matrix, gm.GBT_LIGHT), horizon,
                                        out_col="value", run_tag="combined_light"),
@@ -194,22 +172,64 @@ def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime
         "theta": per_series.theta(hist, horizon).withColumnRenamed("theta", "value"),
         "damped_trend": per_series.damped_trend(hist, horizon).withColumnRenamed("damped_trend", "value"),
     }
-    long = None
-    for name in COMBINED_MODELS:
-        p = parts[name].select(*KEYS, "ds", F.lit(name).alias("tsmodel"), "value")
-        long = p if long is None else long.unionByName(p)
-    long = store_intermediate(spark, long, "forecast_long")
+    long = reduce(DataFrame.unionByName, [
+        parts[name].select(*KEYS, "ds", F.lit(name).alias("tsmodel"), "value") for name in COMBINED_MODELS])
+    return store_intermediate(spark, long, "forecast_long")
+
+
+def append_run(spark: SparkSession, forecasts: DataFrame, panel: DataFrame, reporting: Column,
+               run_time: dt.datetime) -> DataFrame:
+    """Add a run to the long forecast table ``forecast_runs`` and return the table.
+
+    Observed values of ``panel`` go along as ``actuals``.  A rerun with the same cycle and
+    run time replaces its own rows."""
+    path = f"{output_dir(spark)}/forecast_runs"
+    observed = panel.select(*KEYS, "ds", F.col("y").alias("actuals"))
+    # a wall-clock literal: the same run time whatever the session time zone
+    run_ts = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
+    rows = forecasts.join(observed, [*KEYS, "ds"], "left").withColumns({
+        "features_mapping": F.lit(MODEL_INPUTS), "reporting": reporting, "runtime_timestamp": run_ts})
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reporting", "runtime_timestamp").parquet(path))
+    return spark.read.schema(RUN_SCHEMA).parquet(path).select(*LONG_COLUMNS)
+
+
+def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None,
+                      horizon: int = 12) -> DataFrame:
+    """Five models side by side for every series and forecast month.
+
+    The long rows of the models are appended to the long forecast table and pivoted
+    in one aggregate, which keeps rows from any model."""
+    panel = load_current_panel(spark, data_dir, values=Y_ONLY)
+    long = model_forecasts(spark, panel, horizon, fit_partitions(spark, data_dir))
     if run_time is None:
         run_time = read_table(spark, data_dir, "volume_obs", ["loaded_at"]).agg(
             F.max("loaded_at")).first()[0]
-    # a wall-clock literal: the same run time whatever the session time zone
-    run_ts = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
-    runs = long.select(*KEYS, "ds", F.lit(None).cast("double").alias("actuals"),
-                       F.lit(None).cast("string").alias("features_mapping"),
-                       cycle_label(run_ts.cast("date")).alias("reporting"),
-                       run_ts.alias("runtime_timestamp"), "tsmodel", "value")
-    (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("runtime_timestamp").parquet(f"{output_dir(spark)}/forecast_runs"))
+    append_run(spark, long, panel, cycle_label(F.lit(run_time.date())), run_time)
     wide = long.groupBy(*KEYS, "ds").agg(*[
         F.max(F.when(F.col("tsmodel") == m, F.col("value"))).alias(m) for m in COMBINED_MODELS])
     return wide.select(*KEYS, "ds", *COMBINED_MODELS)
+
+
+def cycle_forecast_report(spark: SparkSession, data_dir: str, reporting: str = "2025MF6",
+                          run_time: dt.datetime = dt.datetime(2025, 7, 15, 6),
+                          view_name: str = "cycle_forecast") -> DataFrame:
+    """One reporting cycle from its label to the report: five models forecast the rest of
+    the cycle's year from the history up to its month, the long rows join the long forecast
+    table, and the view ``view_name`` shows that table with one column per model.
+
+    Returns the run's long rows.  An invalid label, or a cycle that leaves no month to
+    forecast, is an error."""
+    cycle = spark.range(1).select(*[c.alias(n) for n, c in parse_cycle(F.lit(reporting)).items()]).first()
+    if not cycle.is_valid:
+        raise ValueError(f"invalid reporting cycle {reporting!r}: expected a label such as 2025MF6")
+    if cycle.forecast_horizon == 0:
+        raise ValueError(f"reporting cycle {reporting!r} leaves no month of its year to forecast")
+    origin = last_month_end(dt.date(cycle.cycle_year, cycle.cycle_month, 1), 0)
+    panel = load_current_panel(spark, data_dir, values=Y_ONLY)
+    known = panel.filter(F.col("ds").between(cycle.date_start, origin))
+    long = model_forecasts(spark, known, cycle.forecast_horizon, fit_partitions(spark, data_dir))
+    table = append_run(spark, long, panel, cycle_label(F.lit(origin)), run_time)
+    publish_wide_view(table, view_name)
+    return table.filter((F.col("reporting") == cycle_label(F.lit(origin)))
+                        & (F.col("runtime_timestamp") == F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")))

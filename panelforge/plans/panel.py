@@ -36,9 +36,16 @@ def load_current_panel(spark: SparkSession, data_dir: str, cluster_by_series: bo
 Y_ONLY = ("y",)
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partition count for per-series Python fits: a few tasks per core."""
-    return max(8, 4 * spark.sparkContext.defaultParallelism)
+#: Series that one task of a per-series fit handles: some minutes of work at most.
+SERIES_PER_TASK = 100
+
+
+def fit_partitions(spark: SparkSession, data_dir: str) -> int:
+    """Partition count for per-series Python fits, from the number of series: it does
+    not depend on how many executors a session happens to have when the job starts."""
+    series = read_table(spark, data_dir, "volume_obs", KEYS).agg(
+        F.approx_count_distinct(F.struct(*KEYS))).first()[0]
+    return max(8, -(-series // SERIES_PER_TASK))
 
 
 def current_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from panelforge.forecast import per_series
 from panelforge.plans import forecasting
+from panelforge.plans.panel import load_current_panel
+from panelforge.plans.reporting import LONG_COLUMNS
 from panelforge.session import output_dir
 
 
@@ -20,3 +25,26 @@ def test_combined_columns_and_rerun_replaces_own_rows(spark, small_dir):
     again = spark.read.parquet(runs_path).filter("runtime_timestamp = '2026-07-01 06:00:00'").count()
     assert first == again > 0
     assert n_wide > 0 and first <= 5 * n_wide
+
+
+def test_cycle_report_forecasts_the_rest_of_the_year_from_earlier_months(spark, small_dir):
+    with pytest.raises(ValueError, match="2025MF06"):
+        forecasting.cycle_forecast_report(spark, small_dir, reporting="2025MF06")
+    run = forecasting.cycle_forecast_report(spark, small_dir)
+    assert run.columns == LONG_COLUMNS
+    rows = run.collect()
+    series = {(r.market_code, r.product_code) for r in rows}
+    assert len(rows) == len(series) * 6 * 5 and {r.reporting for r in rows} == {"2025MF6"}
+    observed = {(r.market_code, r.product_code, r.ds): r.y for r in
+                load_current_panel(spark, small_dir, values=("y",)).collect()}
+    assert any(r.actuals is not None for r in rows)
+    for r in rows:
+        assert r.ds <= dt.date(2025, 12, 31)
+        assert r.actuals == observed.get((r.market_code, r.product_code, r.ds))
+    history = load_current_panel(spark, small_dir, values=("y",)).filter("y is not null and ds <= '2025-06-30'")
+    theta = {(r.market_code, r.product_code, r.ds): r.theta for r in per_series.theta(history, 6).collect()}
+    got = {(r.market_code, r.product_code, r.ds): r.value for r in rows if r.tsmodel == "theta"}
+    assert got == pytest.approx(theta)
+    wide = spark.table("cycle_forecast").filter("reporting = '2025MF6'")
+    assert {"GBT_LIGHT", "GBT_DEEP", "AUTO_ARIMA", "THETA", "DAMPED_TREND"} <= set(wide.columns)
+    assert wide.count() > 0
