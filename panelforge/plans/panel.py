@@ -36,8 +36,8 @@ def load_current_panel(spark: SparkSession, data_dir: str, cluster_by_series: bo
 Y_ONLY = ("y",)
 
 
-#: Series that one task of a per-series fit handles: some minutes of work at most.
-SERIES_PER_TASK = 100
+#: Series that one task of a per-series fit handles: under a minute of the slowest fits.
+SERIES_PER_TASK = 25
 
 
 def fit_partitions(spark: SparkSession, data_dir: str) -> int:
