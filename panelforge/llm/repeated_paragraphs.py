@@ -128,10 +128,11 @@ def _verify(similarity: float) -> Callable:
 def similar_paragraphs(texts: DataFrame, found: DataFrame, similarity: float, min_words: int) -> DataFrame:
     """Edges ``(a, b)`` between distinct paragraphs, connecting all that collide in a
     band and reach the similarity."""
-    bands = found.select(F.explode("bands").alias("band"), "paragraph")
+    # Exact repeats are combined before any join, so a very common line is one row there.
+    bands = found.select("paragraph", "bands").dropDuplicates(["paragraph"]).select(F.explode(F.array_distinct("bands")).alias("band"), "paragraph")
     shared = bands.groupBy("band").agg((F.min("paragraph") != F.max("paragraph")).alias("several")).filter("several")
-    colliding = stored(bands.join(shared.select("band"), "band").distinct(), "colliding")
-    homes = found.join(colliding.select("paragraph").distinct(), "paragraph", "left_semi").groupBy("paragraph").agg(F.min(F.struct("key", "line")).alias("home"))
+    colliding = stored(bands.join(shared.select("band"), "band"), "colliding")
+    homes = found.groupBy("paragraph").agg(F.min(F.struct("key", "line")).alias("home")).join(colliding.select("paragraph").distinct(), "paragraph", "left_semi")
     wanted = homes.groupBy("home.key").agg(F.collect_list(F.struct("paragraph", "home.line")).alias("wanted"))
     words = texts.join(wanted, "key").mapInPandas(_cut(min_words), "paragraph long, words binary").dropDuplicates(["paragraph"])
     sizes = colliding.groupBy("band").agg(F.count("*").alias("size"))
@@ -145,12 +146,12 @@ def similar_paragraphs(texts: DataFrame, found: DataFrame, similarity: float, mi
     return member.join(words, "paragraph").groupBy(task).applyInPandas(_verify(similarity), "a long, b long")
 
 
-def without_repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with a struct ``kept`` of ``(text, n_bytes, n_removed, n_spans)``: the
     text without paragraphs that an earlier document, or an earlier line, has already.
 
     Order is that of ``key`` (null first), then of lines.  Lines of fewer than
-    ``min_words`` words always stay.  A null text counts as empty; rows that repeat
+    ``min_words`` words always stay; by default those too short for a shingle.  A null text counts as empty; rows that repeat
     both key and text count as one document and are treated alike."""
     keyed = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")).cast("binary")).withColumn("_key", F.xxhash64(key, "_text"))
     texts = keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text"))
