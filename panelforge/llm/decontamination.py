@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.byte_hashes import WordArrays, joined_hashes, text_groups
-from panelforge.llm.quality_rules import PLAIN
 from panelforge.llm.storage import read_table
 
 #: Bytes of benchmark text that go to every task at once; more is taken in blocks.
@@ -57,12 +56,19 @@ def tiles(item: np.ndarray, text: np.ndarray, min_words: int) -> list[tuple[int,
     return found
 
 
+def plain_words(text: str) -> Column:
+    """Column ``text`` in lower case as UTF-8 bytes, with spaces for all characters but
+    letters, marks and numbers, and ss for ß, whose upper case is SS."""
+    words = F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.replace(words, F.lit("ß"), F.lit("ss")).cast("binary")
+
+
 class Items:
-    """Benchmark items with the hashes of their word runs.  An item shorter than
+    """Benchmark items, given as plain words, with the hashes of their word runs.  An item shorter than
     ``min_words`` is sought as a whole; one without words is never found."""
 
     def __init__(self, ids: list[int], texts: list[bytes | None], min_words: int):
-        words = WordArrays([(t or b"").translate(PLAIN) for t in texts])
+        words = WordArrays([t or b"" for t in texts])
         self.ids, self.words = ids, [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         self.runs = [min(min_words, len(w)) for w in self.words]
         self.seeds = {}
@@ -75,7 +81,7 @@ class Items:
 
     def found_in(self, texts: list[bytes], coverage: float) -> list[list[tuple[int, int, int, float]]]:
         """Per text: (item id, tiles, shared words, covered share) of the items it covers."""
-        words = WordArrays([t.translate(PLAIN) for t in texts])
+        words = WordArrays(texts)
         found: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
         for n, (hashes, owner) in self.seeds.items():
             runs = joined_hashes(words.hashes, n)
@@ -108,14 +114,14 @@ def benchmark_matches(benchmark: DataFrame, min_words: int = 5, coverage: float
     """Array of ``(item_id, n_tiles, n_words, coverage)`` for the items of
     ``benchmark(item_id, text)`` that column ``text`` covers; empty if none (or null).
 
-    Upper and lower case and punctuation do not matter.  Items go to the tasks in
+    Upper and lower case and punctuation do not matter, in any script.  Items go to the tasks in
     blocks of bounded size, so a large benchmark costs more passes, not memory."""
     blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    rows = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).distinct()
+    rows = benchmark.select("item_id", plain_words("text").alias("text")).distinct()
     found = []
     for block in range(blocks):
         own = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_search(Items([r.item_id for r in own], [r.text for r in own], min_words), coverage)(F.col(text).cast("binary")))
+        found.append(_search(Items([r.item_id for r in own], [r.text for r in own], min_words), coverage)(plain_words(text)))
     return F.concat(*found)
 
 

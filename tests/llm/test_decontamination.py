@@ -49,3 +49,12 @@ def test_leaks_in_any_order_and_form(spark, monkeypatch):
         found = docs.select("doc_id", dc.benchmark_matches(items).alias("m")).collect()
         assert {(r.doc_id, m.item_id) for r in found for m in r.m} == want
     assert docs.select(dc.benchmark_matches(items.limit(0)).alias("m")).filter("size(m) = 0").count() == len(rows)
+
+
+def test_case_and_punctuation_of_any_script(spark):
+    items = spark.createDataFrame([(1, "¿QUÉ ÁRBOL CRECIÓ MÁS RÁPIDO EL AÑO PASADO?"), (2, "Die große Straße führt über fünf Brücken"),
+                                   (3, "какая река длиннее всех других рек")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Dice: «qué árbol creció más rápido el año pasado»"), (2, "„DIE GROSSE STRASSE FÜHRT ÜBER FÜNF BRÜCKEN“"),
+                                  (3, "КАКАЯ РЕКА — ДЛИННЕЕ ВСЕХ ДРУГИХ РЕК…"), (4, "que arbol crecio mas rapido el ano pasado")], "doc_id long, text string")
+    found = docs.select("doc_id", dc.benchmark_matches(items).alias("m")).collect()
+    assert {(r.doc_id, m.item_id, m.coverage) for r in found for m in r.m} == {(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)}
