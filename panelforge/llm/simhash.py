@@ -229,13 +229,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, key: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest
-    key.  Rows that repeat this key count as copies, and one of them stays."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, key)
-    kept = stored(groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(key).agg(F.count("*").alias("copies")), "kept")
-    once, often = kept.filter("copies = 1").select(F.col(key).alias("_key")), kept.filter("copies > 1").select(F.col(key).alias("_key"))
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    return docs.join(once, same, "left_semi").union(docs.join(often, same, "left_semi").dropDuplicates([key]))
+    """``docs`` with one row of each near-duplicate group: that with the smallest key
+    (null last).  Only texts decide what is a copy: unlike rows that share a key, or
+    have none, all stay."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    place = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    groups = near_duplicate_groups(rows.withColumn("_place", place), shingle_words, max_bits, "_place")
+    kept = stored(groups.filter("_place = component_id").select(F.col("_place.row").alias("_row")), "kept")
+    return rows.join(kept, "_row", "left_semi").select(*(F.col(c) for c in docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,13 @@ def test_groups_and_survivors_with_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_survivors_are_rows_not_keys(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(300))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (4, text("d")), (4, text("e")), (2, text("f")), (4, text("f")), (None, text("d"))]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == rows[:6]
+
+
 def test_long_chains_of_edges(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
