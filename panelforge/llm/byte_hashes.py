@@ -38,12 +38,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_WORDS[data] * _power(BASE, len(data)), out=sums[1:])
+def summed(values: np.ndarray) -> np.ndarray:
+    """Prefix sums of 64-bit values, from which :func:`slice_hashes` hashes any slice."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(BASE, len(values)), out=sums[1:])
     return sums
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    return summed(BYTE_WORDS[data])
+
+
 def slice_hashes(sums: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
     """Hash of data[lo:hi] for each pair, equal for equal bytes wherever they stand."""
     return mixed((sums[hi] - sums[lo]) * _power(INVERSE, len(sums))[lo])
