@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+#: Options that let the JSON reader take strings of any length.
+LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
+#: Characters of a record from which its strings are shortened before its fields are listed.
+LONG_RECORD = 10_000_000
 #: Names that layouts use for the canonical roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -38,14 +42,15 @@ class Layout:
             for missing in combinations(self.optional, n):
                 own = f"OBJECT<{', '.join(sorted(set(names) - set(missing)))}>"
                 found.append(f"OBJECT<{self.path}: ARRAY<{own}>>" if self.path else own)
-        return found
+        return found + [f"OBJECT<{self.path}: ARRAY<VOID>>"] * bool(self.path)
 
     def turns(self, record: Column) -> Column:
         if self.path:
             role, text = (f for f, _ in self.fields)
-            rows = F.variant_get(record, f"$.{self.path}", f"array<struct<`{role}`: string, `{text}`: string>>")
-            return F.transform(rows, lambda r: _turn(r[role], r[text]))
-        given = [F.struct(F.lit(role).alias("role"), F.variant_get(record, f"$.{field}", "string").alias("text")) for field, role in self.fields]
+            read = F.from_json(record, f"`{self.path}` array<struct<`{role}`: string, `{text}`: string>>", LONG_STRINGS)
+            return F.transform(read[self.path], lambda r: _turn(r[role], r[text]))
+        read = F.from_json(record, ", ".join(f"`{field}` string" for field, _ in self.fields), LONG_STRINGS)
+        given = [F.struct(F.lit(role).alias("role"), read[field].alias("text")) for field, role in self.fields]
         kept = F.filter(F.array(*given), lambda t: t["text"].isNotNull() | ~t["role"].isin("system", "input"))
         joined = F.aggregate(kept, F.array().cast("array<struct<role: string, text: string>>"), lambda done, t: F.when(
             t["role"] == "input", F.concat(F.slice(done, 1, F.size(done) - 1), F.array(_turn(F.lit("user"), F.concat(F.element_at(done, -1)["text"], F.lit("\n\n"), t["text"])))))
@@ -69,18 +74,21 @@ LAYOUTS = (
 
 
 def field_names(record: Column) -> Column:
-    """The nested field names of a variant, in order and without types."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[A-Z]+(?:\([0-9,]+\))?", "")
+    """The nested field names of a JSON string, in order and without types; null if it is
+    not JSON.  Texts do not matter here, and those of long records are cut short."""
+    part = r"(?:[^\"\\]|\\u.{4}|\\.)"
+    brief = F.regexp_replace(record, rf'("{part}{{0,99}}+){part}*+"', '$1"')
+    parsed = F.try_parse_json(F.when(F.length(record) > LONG_RECORD, brief).otherwise(record))
+    return F.regexp_replace(F.schema_of_variant(parsed), r": (?!ARRAY<|OBJECT<)[A-Z]+(?:\([0-9,]+\))?", "")
 
 
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
     """Turns ``array<struct<role, text>>`` of a JSON string; null if it is not JSON or
     no layout has its fields."""
-    parsed = F.try_parse_json(record)
-    mark = F.xxhash64(field_names(parsed))
+    mark = F.xxhash64(field_names(record))
     turns = F.lit(None).cast("array<struct<role: string, text: string>>")
     for layout in layouts:
-        turns = F.when(mark.isin([F.xxhash64(F.lit(s)) for s in layout.shapes()]), layout.turns(parsed)).otherwise(turns)
+        turns = F.when(mark.isin([F.xxhash64(F.lit(s)) for s in layout.shapes()]), layout.turns(record)).otherwise(turns)
     return turns
 
 

@@ -19,6 +19,7 @@ def test_layouts_map_to_turns(spark):
         ({"instruction": "a", "output": "b"}, [("user", "a"), ("assistant", "b")]),
         ({"instruction": "a", "input": "c", "output": "b"}, [("user", "a\n\nc"), ("assistant", "b")]),
         ({"something": "else"}, None),
+        ({"messages": []}, []),
     ]
     rows = [(i, json.dumps(c)) for i, (c, _) in enumerate(cases)] + [(90, None), (91, "not json")]
     got = spark.createDataFrame(rows, "i int, r string").select("i", canonical_turns(F.col("r")).alias("t")).collect()
@@ -36,5 +37,13 @@ def test_round_trip_and_mask(spark):
     assert (digest.n_turns, digest.loss_chars) == (5, len(NASTY) + 3)
 
 
+def test_long_messages_and_empty_chats(spark):
+    line = F.concat(F.lit('{"messages": [{"role": "user", "content": "\\u00e9'), F.repeat(F.lit('a\\n\\"'), 12_500_000), F.lit('"}, {"role": "assistant", "content": "ok"}]}'))
+    records = spark.range(2).select(F.col("id").alias("conv_id"), F.when(F.col("id") == 0, line).otherwise('{"messages": []}').alias("record"))
+    long, none = chat_digests(formatted_chats(records)).orderBy("conv_id").collect()
+    assert (long.n_turns, long.loss_chars) == (2, 2) and long.formatted_chars > 37_500_000
+    assert (none.n_turns, none.loss_chars, none.formatted_chars) == (0, 0, 0)
+
+
 def test_no_rows(spark):
     assert chat_digests(formatted_chats(spark.createDataFrame([], "conv_id long, record string"))).count() == 0
