@@ -62,6 +62,11 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits where they fit, else in 64."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 2**32 else np.uint64)
+
+
 def sharded(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pd.DataFrame:
     """Sorted keys with counts (rows, columns) as one row per shard."""
     cuts = np.flatnonzero(np.diff(shard, prepend=-1))
@@ -69,7 +74,7 @@ def sharded(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pd.DataF
     return pd.DataFrame({
         "shard": shard[cuts], "n": ends - cuts,
         "keys": [planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, ends)],
-        "counts": [planes(counts[a:b].astype(np.uint32).T.ravel()) for a, b in zip(cuts, ends)]})
+        "counts": [planes(narrow(counts[a:b]).T.ravel()) for a, b in zip(cuts, ends)]})
 
 
 PARTS = "shard long, n long, keys binary, counts binary"
@@ -85,7 +90,8 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def merged(parts: pd.DataFrame, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and summed counts of all rows of one shard."""
     keys = np.concatenate([np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in parts["keys"]])
-    counts = np.concatenate([from_planes(c, np.uint32).reshape(columns, -1).T for c in parts["counts"]])
+    kinds = [np.uint32 if len(c) == 4 * columns * n else np.uint64 for c, n in zip(parts["counts"], parts["n"])]
+    counts = np.concatenate([from_planes(c, kind).astype(np.int64).reshape(columns, -1).T for c, kind in zip(parts["counts"], kinds)])
     return summed(keys, counts)
 
 
@@ -103,6 +109,12 @@ def load(folder: str, name: str, shard: int, kind: type) -> np.ndarray:
     return np.memmap(path, kind, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, kind)
 
 
+def load_counts(folder: str, name: str, shard: int, keys: int) -> np.ndarray:
+    """Counts of ``keys`` keys, saved in 32 or 64 bits."""
+    wide = os.path.getsize(f"{folder}/{name}-{shard}") == 8 * keys
+    return load(folder, name, shard, np.uint64 if wide else np.uint32)
+
+
 def by_shard(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -146,15 +158,17 @@ class Model:
         for shard, own, at, found in self.find("words", hashes):
             numbers[own] = np.where(found, at + self.offsets[shard], -1)
             if found.any():
-                counts[own][found] = load(self.folder, "word-counts", shard, np.uint32)[at[found]]
-                stats[own][found] = load(self.folder, "statistics", shard, np.uint32).reshape(-1, len(STATISTICS))[at[found]]
+                size = int(self.offsets[shard + 1] - self.offsets[shard])
+                counts[own][found] = load_counts(self.folder, "word-counts", shard, size)[at[found]]
+                stats[own][found] = load_counts(self.folder, "statistics", shard, size * len(STATISTICS)).reshape(-1, len(STATISTICS))[at[found]]
         return numbers, counts, stats
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
         counts = np.zeros(len(keys), np.int64)
         for shard, own, at, found in self.find("pairs", keys):
             if found.any():
-                counts[own][found] = load(self.folder, "pair-counts", shard, np.uint32)[at[found]]
+                size = len(load(self.folder, "pairs", shard, np.uint64))
+                counts[own][found] = load_counts(self.folder, "pair-counts", shard, size)[at[found]]
         return counts
 
     def score(self, texts: list[bytes]) -> pd.DataFrame:
@@ -237,12 +251,14 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         keys, counts = merged(parts, 1)
         shard = int(parts["shard"].iloc[0])
         save(folder, "words", shard, keys)
-        save(folder, "word-counts", shard, counts.astype(np.uint32).ravel())
+        save(folder, "word-counts", shard, narrow(counts).ravel())
         return pd.DataFrame({"shard": [shard], "size": [len(keys)], "tokens": [counts.sum()], "words": [(counts > 0).sum()]})
 
     words = texts.mapInPandas(_count(bits, _word_keys), PARTS).groupBy("shard").applyInPandas(keep_words, "shard long, size long, tokens long, words long").toPandas()
     sizes = np.zeros((1 << bits) + 1, np.int64)
     sizes[words["shard"] + 1] = words["size"]
+    if sizes.sum() >= 2**32:
+        raise ValueError("the corpus has more distinct words than 32 bits can number")
     model = Model(folder, bits, np.cumsum(sizes), int(words["tokens"].sum()), int(words["words"].sum()))
 
     def keys_of_pairs(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -255,7 +271,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         keys, counts = merged(parts, 1)
         shard, counts = int(parts["shard"].iloc[0]), counts.ravel()
         save(folder, "pairs", shard, keys)
-        save(folder, "pair-counts", shard, counts.astype(np.uint32))
+        save(folder, "pair-counts", shard, narrow(counts))
         both = keys * np.uint64(INVERSE)
         after = np.column_stack([counts, counts == 1, counts == 2, counts == 3, counts == 4, np.ones_like(counts), np.zeros_like(counts)])
         ahead = np.zeros((len(keys), len(STATISTICS)), np.int64)
@@ -266,9 +282,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     def keep_statistics(parts: pd.DataFrame) -> pd.DataFrame:
         numbers, found = merged(parts, len(STATISTICS))
         shard = int(parts["shard"].iloc[0])
-        stats = np.zeros((model.offsets[shard + 1] - model.offsets[shard], len(STATISTICS)), np.uint32)
+        stats = np.zeros((model.offsets[shard + 1] - model.offsets[shard], len(STATISTICS)), np.int64)
         stats[numbers.astype(np.int64) - model.offsets[shard]] = found
-        save(folder, "statistics", shard, stats)
+        save(folder, "statistics", shard, narrow(stats))
         before = stats[:, -1]
         return pd.DataFrame([[*stats[:, 1:5].sum(axis=0, dtype=np.int64), *((before == k).sum() for k in range(1, 5)), (before > 2).sum(), before.sum(dtype=np.int64)]], columns=[f"c{k}" for k in range(10)])
 

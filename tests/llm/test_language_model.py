@@ -58,6 +58,15 @@ def test_scores_match_dictionary_counts(spark, monkeypatch, corpus, shard_bytes)
         assert math.isclose(r.s.score, sum(math.log10(chance(v, w)) for v, w in zip(["<s>"] + tokens, tokens)), rel_tol=1e-6)
 
 
+def test_counts_beyond_32_bits(tmp_path):
+    keys, counts = np.array([3, 9], np.uint64), np.array([[2**32 + 7], [1]])
+    parts = lm.pd.concat([lm.sharded(keys, counts, np.zeros(2, int)), lm.sharded(keys, counts[::-1] * 0 + 1, np.zeros(2, int))])
+    merged = lm.merged(parts, 1)
+    assert merged[1].ravel().tolist() == [2**32 + 8, 2]
+    lm.save(str(tmp_path), "counts", 0, lm.narrow(merged[1]).ravel())
+    assert lm.load_counts(str(tmp_path), "counts", 0, 2).tolist() == [2**32 + 8, 2]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([], "text string")
     model = lm.train(docs)
