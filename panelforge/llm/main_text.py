@@ -34,12 +34,12 @@ SILENT = set("script style noscript template title textarea select option button
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Elements that keep those around them open.
 KEEPS_OPEN = set("ul ol dl table article section div main aside nav body".split())
-#: A comment, declaration or tag: closing slash, name, attributes.
-TAG = re.compile(r"""<!--(?s:.*?)(?:-->|$)|<[!?][^>]*+(?:>|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*+(?:>|$)""")
+#: A comment, declaration or tag: closing slash, name, attributes.  Quotes count after = only.
+TAG = re.compile(r"""<!--(?s:.*?)(?:-->|$)|<[!?][^>]*+(?:>|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|$)""")
 NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
 #: Names in class and id, and elements, that mark parts beside the main text.
 ASIDE = re.compile(r"(?:^|[^a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|"
-                   r"related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
+                   r"related|repl(?:y|ies)|respond|share(?!-?(?:price|holder|capital))|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
 ASIDE_TAGS = set("nav aside footer form menu dialog".split())
 #: Weight against content of the two above, and the limit of each learned weight.
 ASIDE_WEIGHT, LIMIT = -12.0, 3.0
@@ -224,9 +224,11 @@ def learn(pages: Iterator[tuple[Tree, np.ndarray]]) -> PageModel:
 
 
 def fit(pages: DataFrame) -> PageModel:
-    """Learn from pages of ``pages(url, html)`` that mark their article themselves, of a
-    bounded sample by the hash of their content."""
-    sample = pages.filter(F.col("html").rlike("(?i)<article") & (F.length("html") < 200_000)).select("html")
+    """Learn from pages of ``pages(url, html)`` that mark their article themselves: at most
+    ``LABEL_SAMPLE`` of under 200,000 characters, chosen by the hash of their content."""
+    every = max(1, pages.count() // (4 * LABEL_SAMPLE))
+    sample = pages.filter(F.pmod(F.xxhash64("html"), F.lit(every)) == 0)
+    sample = sample.filter(F.col("html").rlike("(?i)<article") & (F.length("html") < 200_000)).select("html")
     rows = sample.orderBy(F.xxhash64("html"), "html").limit(LABEL_SAMPLE).toLocalIterator()
     trees = (parse(r.html) for r in rows)
     return learn((tree, labels) for tree in trees if (labels := marked_up(tree)) is not None)

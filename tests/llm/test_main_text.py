@@ -43,6 +43,11 @@ def test_article_only(model):
         assert model.text(page) == f"{STORY}é\n{STORY.strip()}"
 
 
+def test_quotes_in_plain_attributes_and_names_like_share(model):
+    page = f"<body><article><p title=it's>It isn't lost. {STORY}</p><p class=share-price data-x = 'a>b'>{STORY}</p><div class='share-bar'>{STORY}</div></article></body>"
+    assert model.text(page) == f"It isn't lost. {STORY.strip()}\n{STORY.strip()}"
+
+
 def test_broken_pages(model):
     for page in (None, "", "<", "<p", "<!--", "<script>x", "</div></p>", "<a href='x", "&am"):
         assert isinstance(model.text(page), str)
