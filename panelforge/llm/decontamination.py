@@ -9,7 +9,8 @@ document gives it away, in whatever order its parts stand.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.byte_hashes import WordArrays, joined_hashes, text_groups
-from panelforge.llm.storage import read_table
+from panelforge.llm.storage import read_table, stored
 
 #: Bytes of benchmark text that go to every task at once; more is taken in blocks.
 BLOCK_BYTES = 16 << 20
@@ -64,12 +65,13 @@ def plain_words(text: str) -> Column:
 
 
 class Items:
-    """Benchmark items, given as plain words, with the hashes of their word runs.  An item shorter than
-    ``min_words`` is sought as a whole; one without words is never found."""
+    """Benchmark items, given as plain words, with the hashes of their word runs.  An item
+    shorter than ``min_words`` is ordinary language and found only in a text of no other
+    words; one without words is never found."""
 
     def __init__(self, ids: list[int], texts: list[bytes | None], min_words: int):
         words = WordArrays([t or b"" for t in texts])
-        self.ids, self.words = ids, [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
+        self.min_words, self.ids, self.words = min_words, ids, [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         self.runs = [min(min_words, len(w)) for w in self.words]
         self.seeds = {}
         for n in sorted({r for r in self.runs if r}):
@@ -92,6 +94,8 @@ class Items:
             which = np.arange((hi - lo).sum()) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + np.repeat(lo, hi - lo)
             text = np.searchsorted(words.first, np.repeat(at, hi - lo), "right") - 1
             for t, k in np.unique(np.column_stack([text, owner[which]]), axis=0):
+                if n < self.min_words and words.first[t + 1] - words.first[t] > n:
+                    continue
                 own = tiles(self.words[k], words.hashes[words.first[t] : words.first[t + 1]], n)
                 shared = sum(size for _, _, size in own)
                 if shared and shared >= coverage * len(self.words[k]):
@@ -110,23 +114,29 @@ def _search(items: Items, coverage: float) -> Callable[[Column], Column]:
     return sought
 
 
-def benchmark_matches(benchmark: DataFrame, min_words: int = 5, coverage: float = 0.8, text: str = "text") -> Column:
-    """Array of ``(item_id, n_tiles, n_words, coverage)`` for the items of
-    ``benchmark(item_id, text)`` that column ``text`` covers; empty if none (or null).
+def benchmark_matches(benchmark: DataFrame, min_words: int = 5, coverage: float = 0.8, text: str = "text") -> Iterator[Column]:
+    """For each block of ``benchmark(item_id, text)``, an array of ``(item_id, n_tiles,
+    n_words, coverage)`` for its items that column ``text`` covers; empty if none (or null).
 
-    Upper and lower case and punctuation do not matter, in any script.  Items go to the tasks in
-    blocks of bounded size, so a large benchmark costs more passes, not memory."""
+    Upper and lower case and punctuation do not matter, in any script.  Blocks are of
+    bounded size.  Use each in a pass of its own: then a task holds one at a time, and a
+    large benchmark costs more passes, not memory."""
     blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     rows = benchmark.select("item_id", plain_words("text").alias("text")).distinct()
-    found = []
     for block in range(blocks):
         own = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_search(Items([r.item_id for r in own], [r.text for r in own], min_words), coverage)(plain_words(text)))
-    return F.concat(*found)
+        yield _search(Items([r.item_id for r in own], [r.text for r in own], min_words), coverage)(plain_words(text))
+
+
+def without_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that cover no item of ``benchmark``."""
+    for number, found in enumerate(benchmark_matches(benchmark)):
+        docs = (stored(docs, "unmatched") if number else docs).filter(F.size(found) == 0)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least 80 % of a benchmark item, one row per pair."""
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    found = docs.select("doc_id", F.explode(benchmark_matches(items)).alias("match"))
-    return found.select("doc_id", "match.*")
+    passes = [docs.select("doc_id", F.explode(found).alias("match")) for found in benchmark_matches(items)]
+    return reduce(DataFrame.union, passes).select("doc_id", "match.*")
