@@ -216,10 +216,11 @@ def verdict(rules: list[Rule]) -> Column:
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[Rule], list[str]]:
     """Rules and flagged words from ``labels(doc_id, quality, toxic)`` of ``docs``.
 
-    A document is bad if its quality is 0 or it is toxic.  Rows without a label,
+    A document is bad if its quality is 0 or it is toxic; of several labels for it the
+    worst count.  Rows without a label,
     and labels without a document, are left out; without labels there are no rules
     and everything is kept."""
-    marked = labels.filter("doc_id is not null and quality is not null").dropDuplicates(["doc_id"])
+    marked = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABEL_SAMPLE).select(
         "doc_id", F.coalesce("toxic", F.lit(0)).alias("toxic"), ((F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).alias("bad"))
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id"), "labelled")
@@ -230,13 +231,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[Rule], list[str]]:
     return learn_rules(known[list(FEATURES)], known["bad"].to_numpy(bool)), flagged
 
 
+def _judged(docs: DataFrame, rules: list[Rule], flagged: list[str]) -> DataFrame:
+    """``(row, statistics, rule)``: the columns of ``docs`` are kept apart in ``row``."""
+    rows = with_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"), flagged)
+    return rows.select("row", "statistics", "statistics.*").select("row", "statistics", verdict(rules).alias("rule"))
+
+
 def rejected_by(docs: DataFrame, rules: list[Rule], flagged: list[str]) -> DataFrame:
     """``docs`` with ``statistics`` and ``rule``, the number of the rule that rejects
-    the document (null: kept)."""
-    stats = with_statistics(docs, flagged)
-    names = {c: F.col(f"statistics.{c}") for c in COUNTS}
-    own = stats.select(F.struct(*docs.columns).alias("row"), "statistics", *(v.alias(k) for k, v in names.items()))
-    return own.select("row.*", "statistics", verdict(rules).alias("rule"))
+    the document (null: kept).  They replace columns of these names."""
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("statistics", "rule")]
+    return _judged(docs, rules, flagged).select(*own, "statistics", "rule")
+
+
+def accepted(docs: DataFrame, rules: list[Rule], flagged: list[str]) -> DataFrame:
+    """The rows of ``docs``, whatever their columns, that no rule rejects."""
+    return _judged(docs, rules, flagged).filter("rule is null").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

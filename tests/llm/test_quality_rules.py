@@ -43,11 +43,13 @@ def test_learned_rules_on_held_out_documents(spark):
     prose = lambda n: " ".join(word() for _ in range(n)) + "."
     kinds = [lambda: prose(120), lambda: prose(60) + "\n" + prose(60), lambda: "### " * 100, lambda: prose(50) + " nitwit " + prose(50)]
     rows = [(i, kinds[i % 4](), int(i % 4 != 2), int(i % 4 == 3)) for i in range(600)]
-    docs = spark.createDataFrame([(i, t, "r") for i, t, _, _ in rows] + [(None, None, None)], "doc_id long, text string, rule string").drop("rule")
+    docs = spark.createDataFrame([(i, t, "r") for i, t, _, _ in rows] + [(None, None, None)], "doc_id long, text string, rule string").selectExpr("*", "1 as statistics", "2 as n_words", "3 as `row`")
     labels = spark.createDataFrame([(i, q, x) for i, _, q, x in rows if i < 400] + [(None, 0, 0), (5, 1, None), (9999, 0, 0)], "doc_id long, quality int, toxic int")
     rules, flagged = qr.fit(docs, labels)
     assert "nitwit" in flagged
     kept = {r.doc_id for r in qr.rejected_by(docs, rules, flagged).filter("rule is null").collect()}
     assert np.mean([(i in kept) == (i % 4 < 2) for i in range(400, 600)]) > 0.97
+    same = qr.accepted(docs, rules, flagged)
+    assert same.columns == docs.columns and {r.doc_id for r in same.filter("coalesce(rule, 'r') = 'r'").collect()} == kept
     nothing = qr.fit(docs, labels.limit(0))
     assert qr.rejected_by(docs, *nothing).filter("rule is null").count() == 601
