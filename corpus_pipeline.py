@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.decontamination import benchmark_matches
+from panelforge.llm.decontamination import without_matches
 from panelforge.llm.packing import packed_sequences, tokenizer_path
-from panelforge.llm.quality_rules import fit, rejected_by
+from panelforge.llm.quality_rules import accepted, fit
 from panelforge.llm.simhash import one_per_group
 from panelforge.llm.storage import read_table, stored
 from panelforge.llm.surrogates import with_surrogates
@@ -22,7 +22,7 @@ from panelforge.llm.surrogates import with_surrogates
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no learned quality rule rejects."""
     rules, flagged = fit(docs, read_table(spark, data_dir, "labels"))
-    return rejected_by(docs, rules, flagged).filter("rule is null").select(*docs.columns)
+    return accepted(docs, rules, flagged)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that give no benchmark item away."""
-    return docs.filter(F.size(benchmark_matches(read_table(spark, data_dir, "benchmark"))) == 0)
+    return without_matches(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def make_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
