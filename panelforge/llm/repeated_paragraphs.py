@@ -23,8 +23,11 @@ from panelforge.llm.storage import read_table, stored
 SHINGLE_WORDS = 5
 #: Hashes per band: enough to keep unlike paragraphs apart, few enough for high recall.
 BAND_ROWS = 3
-#: Paragraphs of one band value that are compared in one task; larger sets are split.
-SPLIT_ROWS = 5_000
+#: Bytes of text, and a share for each paragraph, that share a band value and are compared
+#: as a whole; larger sets are split, and each part is compared with itself and all others.
+SPLIT_BYTES, ROW_BYTES = 4_000_000, 400
+#: Bytes of text, about, that are compared in one task.
+TASK_BYTES = 16_000_000
 
 
 def bands_for(similarity: float, recall: float = 0.99) -> int:
@@ -41,12 +44,18 @@ def paragraphs(text: bytes | None, min_words: int) -> Iterator[tuple[int, bytes]
 
 
 def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of all lines, and where those of each line begin (and the end)."""
+    """Shingle hashes of all lines, and where those of each line begin (and the end).
+    A line too short for a shingle is one as a whole."""
     words = WordArrays(lines)
     owner = np.repeat(np.arange(len(lines)), np.diff(words.first))
     own = owner[: 1 - SHINGLE_WORDS] == owner[SHINGLE_WORDS - 1 :]
     first = np.searchsorted(owner[: 1 - SHINGLE_WORDS][own], np.arange(len(lines) + 1))
-    return joined_hashes(words.hashes, SHINGLE_WORDS)[own], first
+    hashes = joined_hashes(words.hashes, SHINGLE_WORDS)[own]
+    short = np.flatnonzero(np.diff(first) == 0)
+    if len(short):
+        hashes = np.insert(hashes, first[short], np.array([xxhash.xxh3_64_intdigest(lines[i]) for i in short], np.uint64))
+        first = first + np.searchsorted(short, np.arange(len(lines) + 1))
+    return hashes, first
 
 
 def band_hashes(lines: list[bytes], bands: int) -> np.ndarray:
@@ -71,7 +80,7 @@ def _describe(bands: int, min_words: int) -> Callable:
                 if own:
                     who, place, lines = zip(*own)
                     yield pd.DataFrame({
-                        "key": keys[list(who)], "order": order[list(who)], "line": place,
+                        "key": keys[list(who)], "order": order[list(who)], "line": place, "size": [len(x) for x in lines],
                         "paragraph": np.array([xxhash.xxh3_64_intdigest(x) for x in lines], np.uint64).view(np.int64),
                         "bands": list(band_hashes(list(lines), bands))})
 
@@ -88,38 +97,50 @@ def _cut(min_words: int) -> Callable:
     return rows
 
 
-def _verify(similarity: float) -> Callable:
-    """Links between similar paragraphs of each bucket.  Those already connected are
-    not compared again, so a bucket of copies costs one comparison each."""
+def cell_links(held: list[int], asking: list[int], shingles: dict[int, np.ndarray], similarity: float) -> set[tuple[int, int]]:
+    """Links that connect all similar pairs between ``held`` and ``asking``.  Those already
+    connected are not compared again, so a cell of copies costs one comparison each."""
+    sets = {p: frozenset(shingles[p].tolist()) for p in {*held, *asking}}
+
+    def alike(a: int, b: int) -> bool:
+        x, y = sets[a], sets[b]
+        if min(len(x), len(y)) < similarity * max(len(x), len(y)):
+            return False
+        both = len(x & y)
+        return both >= similarity * (len(x) + len(y) - both)
+
+    found: set[tuple[int, int]] = set()
+    groups, at = {p: [p] for p in held}, {p: p for p in held}
+    for a in asking:
+        for root in [r for r in groups if r != at.get(a)]:
+            b = next((b for b in groups[root] if alike(a, b)), None)
+            if b is None:
+                continue
+            found.add((a, b))
+            if a not in at:
+                at[a] = root
+            elif at[a] != root:
+                for p in groups[root]:
+                    at[p] = at[a]
+                groups[at[a]] += groups.pop(root)
+    return found
+
 
+def _verify(similarity: float) -> Callable:
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = rows.drop_duplicates("paragraph")
-        hashes, first = line_shingles(texts["words"].tolist())
-        sets = {p: frozenset(hashes[a:b].tolist()) for p, a, b in zip(texts["paragraph"], first, first[1:])}
-
-        def alike(a: int, b: int) -> bool:
-            x, y = sets[a], sets[b]
-            if min(len(x), len(y)) < similarity * max(len(x), len(y)):
-                return False
-            both = len(x & y)
-            return both >= similarity * (len(x) + len(y) - both)
-
-        found: set[tuple[int, int]] = set()
-        for _, bucket in rows.groupby(["band", "part"], sort=False):
-            held = bucket.loc[bucket["stored"], "paragraph"].tolist()
-            groups, at = {p: [p] for p in held}, {p: p for p in held}
-            for a in bucket.loc[bucket["asks"], "paragraph"].tolist():
-                for root in [r for r in groups if r != at.get(a)]:
-                    b = next((b for b in groups[root] if alike(a, b)), None)
-                    if b is None:
-                        continue
-                    found.add((a, b))
-                    if a not in at:
-                        at[a] = root
-                    elif at[a] != root:
-                        for p in groups[root]:
-                            at[p] = at[a]
-                        groups[at[a]] += groups.pop(root)
+        names, shingles = rows["paragraph"].tolist(), {}
+        for start, group in text_groups(rows["words"].tolist()):
+            hashes, first = line_shingles(group)
+            shingles |= {names[start + i]: np.unique(hashes[first[i] : first[i + 1]]) for i in range(len(group))}
+        cells: dict[int, tuple[list[int], list[int]]] = {}
+        for paragraph, own in zip(names, rows["cells"]):
+            for cell in own:
+                held, asking = cells.setdefault(cell["cell"], ([], []))
+                if cell["held"]:
+                    held.append(paragraph)
+                if cell["asks"]:
+                    asking.append(paragraph)
+        found = {link for held, asking in cells.values() for link in cell_links(held, asking, shingles, similarity)}
         return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
     return links
@@ -129,21 +150,22 @@ def similar_paragraphs(texts: DataFrame, found: DataFrame, similarity: float, mi
     """Edges ``(a, b)`` between distinct paragraphs, connecting all that collide in a
     band and reach the similarity."""
     # Exact repeats are combined before any join, so a very common line is one row there.
-    bands = found.select("paragraph", "bands").dropDuplicates(["paragraph"]).select(F.explode(F.array_distinct("bands")).alias("band"), "paragraph")
-    shared = bands.groupBy("band").agg((F.min("paragraph") != F.max("paragraph")).alias("several")).filter("several")
-    colliding = stored(bands.join(shared.select("band"), "band"), "colliding")
+    bands = found.select("paragraph", "size", "bands").dropDuplicates(["paragraph"])
+    bands = bands.select(F.explode(F.array_distinct("bands")).alias("band"), "paragraph", (F.col("size") + ROW_BYTES).alias("size"))
+    shared = bands.groupBy("band").agg((F.min("paragraph") != F.max("paragraph")).alias("several"), F.sum("size").alias("total")).filter("several")
+    colliding = stored(bands.join(shared.select("band", "total"), "band"), "colliding")
     homes = found.groupBy("paragraph").agg(F.min(F.struct("key", "line")).alias("home")).join(colliding.select("paragraph").distinct(), "paragraph", "left_semi")
     wanted = homes.groupBy("home.key").agg(F.collect_list(F.struct("paragraph", "home.line")).alias("wanted"))
     words = texts.join(wanted, "key").mapInPandas(_cut(min_words), "paragraph long, words binary").dropDuplicates(["paragraph"])
-    sizes = colliding.groupBy("band").agg(F.count("*").alias("size"))
-    parts = F.ceil(F.col("size") / SPLIT_ROWS).cast("int")
+    parts = F.ceil(F.col("total") / SPLIT_BYTES).cast("int")
     home = F.pmod(F.xxhash64("paragraph"), parts).cast("int")
-    every = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
-    member = colliding.join(sizes, "band").select("band", "paragraph", home.alias("home"), every)
-    member = member.select("band", "paragraph", "part", (F.col("part") == F.col("home")).alias("stored"), F.lit(True).alias("asks"))
-    tasks = max(1, colliding.count() // 20_000)
-    task = F.pmod(F.xxhash64("band", "part"), F.lit(tasks)).alias("task")
-    return member.join(words, "paragraph").groupBy(task).applyInPandas(_verify(similarity), "a long, b long")
+    member = colliding.select("band", "paragraph", "size", home.alias("home"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    low, high = F.least("home", "part"), F.greatest("home", "part")
+    member = member.select("paragraph", "size", F.struct(F.xxhash64("band", low, high).alias("cell"), (F.col("home") == low).alias("held"), (F.col("home") == high).alias("asks")).alias("cell"))
+    total = member.agg(F.sum("size")).first()[0] or 0
+    task = F.pmod(F.col("cell.cell"), F.lit(1 + total // TASK_BYTES)).alias("task")
+    dealt = member.groupBy(task, "paragraph").agg(F.collect_list("cell").alias("cells"))
+    return dealt.join(words, "paragraph").groupBy("task").applyInPandas(_verify(similarity), "a long, b long")
 
 
 def without_repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,12 +173,14 @@ def without_repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_wo
     text without paragraphs that an earlier document, or an earlier line, has already.
 
     Order is that of ``key`` (null first), then of lines.  Lines of fewer than
-    ``min_words`` words always stay; by default those too short for a shingle.  A null text counts as empty; rows that repeat
-    both key and text count as one document and are treated alike."""
+    ``min_words`` words always stay: by default those too short for a shingle, such as
+    list marks, brackets and greetings, which texts share without being copies.  With a
+    smaller ``min_words`` such lines go where they are equal.  A null text counts as empty;
+    rows that repeat both key and text count as one document and are treated alike."""
     keyed = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")).cast("binary")).withColumn("_key", F.xxhash64(key, "_text"))
     texts = keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text"))
     found = keyed.select(F.col("_key").alias("key"), F.col(key).cast("long").alias("order"), F.col("_text").alias("text"))
-    shape = "key long, order long, line int, paragraph long, bands array<long>"
+    shape = "key long, order long, line int, size int, paragraph long, bands array<long>"
     found = found.withColumn("order", F.coalesce("order", F.lit(-(2**63))))
     found = stored(found.mapInPandas(_describe(bands_for(similarity), min_words), shape), "paragraphs")
     roots = connected_components(similar_paragraphs(texts, found, similarity, min_words))
