@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.byte_hashes import mixed
 from panelforge.llm.components import connected_components, local_roots
-from panelforge.llm.storage import read_table, stored
+from panelforge.llm.storage import flagged_rows, numbered, read_table, stored
 
 BLOCKS, WIDTH = 4, 16
 SEED = 42
@@ -232,11 +232,11 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, ke
     """``docs`` with one row of each near-duplicate group: that with the smallest key
     (null last).  Only texts decide what is a copy: unlike rows that share a key, or
     have none, all stay."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows = numbered(docs, "rows")
     place = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col("_row").alias("row"))
     groups = near_duplicate_groups(rows.withColumn("_place", place), shingle_words, max_bits, "_place")
-    kept = stored(groups.filter("_place = component_id").select(F.col("_place.row").alias("_row")), "kept")
-    return rows.join(kept, "_row", "left_semi").select(*(F.col(c) for c in docs.columns))
+    kept = stored(groups.select(F.col("_place.row").alias("_row"), (F.col("_place") == F.col("component_id")).alias("flag")), "kept")
+    return flagged_rows(rows, kept).select(*(F.col(c) for c in docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

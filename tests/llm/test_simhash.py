@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from panelforge.llm import simhash
 from panelforge.llm.components import connected_components
@@ -83,3 +84,13 @@ def test_long_chains_of_edges(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
     assert got == {**{i: 0 for i in range(201)}, 400: 400, 500: 400}
+
+
+def test_survivors_are_read_where_they_lie(spark):
+    text = F.concat_ws(" ", *(F.concat(F.lit(f"w{i}-"), (F.col("id") % 500).cast("string")) for i in range(40)))
+    docs = spark.range(1_000, numPartitions=5).select(F.col("id").alias("doc_id"), text.alias("text"))
+    kept = simhash.one_per_group(docs)
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(500))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    scan = plan.index("Bucketed: true")
+    assert "Exchange" not in plan[plan.index("ShuffledHashJoin"):scan]
