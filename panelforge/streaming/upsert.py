@@ -37,6 +37,8 @@ VOLUME_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+#: Rows of a month, about, that one task writes.
+ROWS_PER_FILE = 5_000_000
 PANEL_COLUMNS = list(SERIES_KEYS) + ["ds", "y", *REGRESSORS, "loaded_at"]
 TABLE_SCHEMA = T.StructType([
     T.StructField("market_code", T.StringType()),
@@ -86,6 +88,14 @@ def _marked_batch(spark: SparkSession, marker: str) -> int | None:
     return rows[0]["batch_id"] if rows else None
 
 
+def _by_month(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``rows`` dealt by month and a share of the series.  Shares follow the average month
+    of ``sizes(ds)``, so that a large month is written by several tasks."""
+    n, months = sizes.agg(F.count("*"), F.count_distinct("ds")).first()
+    shares = 1 + n // max(months, 1) // ROWS_PER_FILE
+    return rows.repartition("ds", F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(shares)))
+
+
 def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root: str) -> None:
     """Merge one micro-batch into the month-partitioned panel table.
 
@@ -100,17 +110,17 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, staging_root:
     if _marked_batch(spark, marker) != batch_id:
         updates = _latest(_batch_rows(batch)).persist()
         months = [row.ds for row in updates.select("ds").distinct().collect()]
-        merged = updates
+        merged = sizes = updates
         if _exists(spark, table_path):
             stored = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
             touched = stored.filter(F.col("ds").isin(months)).select(*updates.columns)
-            merged = _latest(touched.unionByName(updates))
-        merged.repartition("ds").write.mode("overwrite").partitionBy("ds").parquet(staging)
+            merged, sizes = _latest(touched.unionByName(updates)), touched.select("ds").union(updates.select("ds"))
+        _by_month(merged, sizes).write.mode("overwrite").partitionBy("ds").parquet(staging)
         updates.unpersist()
         spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write \
             .mode("overwrite").json(marker)
     staged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
-    (staged.repartition("ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_month(staged, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ds").parquet(table_path))
 
 

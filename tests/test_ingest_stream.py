@@ -142,9 +142,24 @@ def test_replayed_batch_after_partial_table_write(spark, data_root):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
 
 
-def test_numbers_need_digits_and_unreadable_lines_are_rejected(spark):
+def test_numbers_need_digits_and_dates_no_more_than_a_time(spark):
     lines = ["market_code,product_code,product_name,ds,y,var1,var2", "MX,A,x,2024-01-31,.5,1,2", "MX,B,x,2024-01-31,0.5e1,1,2",
              "MX,C\rD,x,2024-01-31,1,1,2", "MX,E,x,2024-01-31x,1,1,2"]
     df = spark.createDataFrame([(1, "f", i + 1, t) for i, t in enumerate(lines)], up.UPLOAD_SCHEMA)
     got = {r.line_no: r.reason for r in up.parse_uploads(df).collect()}
-    assert got == {2: "bad_number", 3: None, 4: "field_count", 5: "bad_date"}
+    assert got == {2: "bad_number", 3: None, 4: None, 5: "bad_date"}  # only trailing carriage returns are dropped
+
+
+def test_both_readers_find_the_same_fields(spark, tmp_path):
+    """Lines made up to strain the CSV rules."""
+    names = ["plain", '"a ""b"", c"', '"a"b', '"a,b', 'x"y', '" padded "', '""', '"""quoted"""', "Big\rname", "  ", "'", '"a" ']
+    lines = [f"M,{i},{name},2024-01-31,1.5,2,3" for i, name in enumerate(names)] + ["M,too,few", ",,,,,,,,", 'M,13,"open,2024-01-31,1,2,3']
+    rows = [(1, "f", 1, ",".join(up.HEADER))] + [(1, "f", i + 2, line + "\r") for i, line in enumerate(lines)]
+    uploads = spark.createDataFrame(rows, up.UPLOAD_SCHEMA)
+    up.write_csv_files(uploads, str(tmp_path / "files"))
+    read = {}
+    for name, df in (("lines", up.parse_uploads(uploads)), ("files", up.read_csv_files(spark, str(tmp_path / "files")))):
+        found = df.filter("reason is null").select(*up.HEADER).collect()
+        read[name] = sorted(map(tuple, found)), df.filter("reason is not null").count()
+    assert read["lines"] == read["files"]
+    assert read["lines"][1] == 4 and "Big\rname" in [r[2] for r in read["lines"][0]]
