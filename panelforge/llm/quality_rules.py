@@ -233,7 +233,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[Rule], list[str]]:
 
 def _judged(docs: DataFrame, rules: list[Rule], flagged: list[str]) -> DataFrame:
     """``(row, statistics, rule)``: the columns of ``docs`` are kept apart in ``row``."""
-    rows = with_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"), flagged)
+    rows = with_statistics(docs.select(F.struct(*docs.columns).alias("row")), flagged, "row.text")
     return rows.select("row", "statistics", "statistics.*").select("row", "statistics", verdict(rules).alias("rule"))
 
 
