@@ -71,7 +71,7 @@ def joined_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed(total)
 
 
-def text_groups(texts: Sequence[bytes | None], max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def text_groups(texts: Sequence[bytes | None], max_bytes: int = 1 << 18) -> Iterator[tuple[int, list[bytes]]]:
     """Split a batch into (first position, texts) of about ``max_bytes`` each, so
     that array memory does not follow the batch; a null text counts as empty."""
     first, group, size = 0, [], 0

@@ -173,7 +173,7 @@ def _pack(path: str, length: int) -> Callable:
         def full() -> Iterator[list]:
             for batch in batches:
                 ids = batch["doc_id"].astype("Int64").tolist()
-                for first, group in text_groups(batch["text"].tolist()):
+                for first, group in text_groups(batch["text"].tolist(), 1 << 20):
                     for k, found in enumerate(tokenizer.encode([text.decode("utf-8", "replace") for text in group])):
                         tokens = np.append(found, np.uint32(END_OF_DOCUMENT))
                         yield from packer.add((ids[first + k], len(tokens)), tokens)
