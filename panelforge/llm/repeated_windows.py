@@ -179,30 +179,36 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``(key, spans)`` of the byte ranges of ``texts(key, text)`` that windows found
-    elsewhere cover.  Equal texts must have equal keys."""
+    elsewhere cover.  Equal texts must have equal keys.
+
+    An anchor, a run or a text may hold a large share of all rows.  What is known of
+    each is therefore stored before the rows are joined with it: a merge join of two
+    plain tables can deal one value's rows to several tasks."""
     rows = stored(texts.mapInPandas(_file(length), "key long, anchor long, run long, first long, count long, lead long"), "anchors")
-    common = rows.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("varied")).filter("n > 1")
-    rows = stored(rows.join(common.select("anchor", "varied"), "anchor"), "common-anchors")
+    common = rows.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("varied"))
+    common = stored(common.filter("n > 1").select("anchor", "varied"), "anchor-counts")
+    rows = stored(rows.join(common.hint("merge"), "anchor"), "common-anchors")
     span = [F.col("first").alias("lo"), (F.col("first") + F.col("count") + (length - 1)).alias("hi")]
     varied = rows.filter("varied")
     home = F.struct("key", "first", "count", "lead")
-    runs = varied.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(home).alias("home"))
-    whole = varied.join(runs.filter("n > 1").select("anchor", "run"), ["anchor", "run"])
-
-    sizes = runs.groupBy("anchor").agg(F.count("*").alias("texts"))
-    runs = stored(runs.join(sizes, "anchor").select("anchor", "home.*", "texts"), "runs")
-    wanted = runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "count", "lead", "texts")).alias("runs"))
-    cut = texts.join(wanted, "key").mapInPandas(_cut(length), "anchor long, first long, count long, lead long, texts long, bytes binary, key long")
-    total, largest = runs.agg(F.count("*"), F.max("texts")).first()
-    tasks = max(1, total // 10_000)
+    runs = stored(varied.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(home).alias("home")), "runs")
+    whole = varied.join(runs.filter("n > 1").select("anchor", "run").hint("merge"), ["anchor", "run"])
+
+    sizes = stored(runs.groupBy("anchor").agg(F.count("*").alias("texts")), "run-counts")
+    sized = runs.join(sizes.hint("merge"), "anchor").select("anchor", "home.*", "texts")
+    wanted = stored(sized.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "count", "lead", "texts")).alias("runs")), "wanted")
+    # copies of a text that reach several tasks are cut in each: their windows do repeat
+    cut = texts.join(wanted.hint("merge"), "key").mapInPandas(_cut(length), "anchor long, first long, count long, lead long, texts long, bytes binary, key long")
+    total, largest = sizes.agg(F.sum("texts"), F.max("texts")).first()
+    tasks = max(1, (total or 0) // 10_000)
     task = F.pmod(F.xxhash64("anchor"), F.lit(tasks))
     edges = cut.filter(F.col("texts") <= TASK_TEXTS).groupBy(task.alias("task")).applyInPandas(_compare(length), "key long, lo long, hi long")
     found = rows.filter("not varied").select("key", *span).union(whole.select("key", *span)).union(edges)
     if (largest or 0) > TASK_TEXTS:
         windows = cut.filter(F.col("texts") > TASK_TEXTS).mapInPandas(_windows(length), "anchor long, window long, key long, lo long")
-        again = windows.groupBy("anchor", "window").count().filter("count > 1").drop("count")
-        found = found.union(windows.join(again, ["anchor", "window"]).select("key", "lo", (F.col("lo") + length).alias("hi")))
-    return found.groupBy("key").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
+        again = stored(windows.groupBy("anchor", "window").count().filter("count > 1").drop("count"), "common-windows")
+        found = found.union(windows.join(again.hint("merge"), ["anchor", "window"]).select("key", "lo", (F.col("lo") + length).alias("hi")))
+    return stored(found.groupBy("key").agg(F.collect_set(F.struct("lo", "hi")).alias("spans")), "spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
@@ -225,11 +231,13 @@ def without_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> D
             rows.append((left, len(value), len(value) - len(left), len(own)))
         return pd.DataFrame(rows, columns=["bytes", "n_bytes", "n_removed", "n_spans"])
 
-    joined = keyed.join(spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
+    joined = keyed.join(spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")).hint("merge"), "_key", "left")
     return joined.select(*(F.col(c) for c in docs.columns), kept("_text", "_spans").alias("kept"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur twice."""
+    """What is left of every document without strings of 400 bytes that occur twice:
+    its digest and, as ``text``, the text itself (U+FFFD where a character was cut)."""
     docs = without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 400)
-    return docs.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"))
+    return docs.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept.bytes").cast("string")).alias("text"))

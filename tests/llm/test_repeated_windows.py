@@ -1,5 +1,6 @@
 """Removal of repeated byte strings against a count of every window."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -46,3 +47,30 @@ def test_matches_a_count_of_every_window(spark, monkeypatch, texts, task_texts):
 
 def test_no_rows(spark):
     assert rw.without_repeats(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_registered_job_gives_digests_and_texts(spark, tmp_path, texts):
+    rows = [*texts, *texts[10:30:3]]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in rw.document_repeats(spark, str(tmp_path)).collect()}
+    for doc_id, (left, n_bytes, n_removed, n_spans) in enumerate(brute_force(rows, 400)):
+        r = got.pop(doc_id)
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (n_bytes, n_removed, n_spans, hashlib.sha256(left).hexdigest())
+        assert r.text.replace("\ufffd", "") == left.decode("utf-8", "ignore")
+    assert not got
+
+
+def test_a_third_of_all_rows_share_one_text(spark, texts):
+    skewed = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    rows = [*texts, *[texts[3]] * (len(texts) // 2)]
+    before = {k: spark.conf.get(k) for k in skewed}
+    try:
+        for k, v in skewed.items():
+            spark.conf.set(k, v)
+        docs = spark.createDataFrame(list(enumerate(rows)), "key long, text string").repartition(6)
+        got = {r.key: (bytes(r.kept.bytes), r.kept.n_bytes, r.kept.n_removed, r.kept.n_spans) for r in rw.without_repeats(docs).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == dict(enumerate(brute_force(rows, 400)))
