@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from panelforge.plans import backtest, reference_sql, reporting
+from panelforge.plans import backtest, profile, reference_sql, reporting
 from tests.oracle import assert_same
 
 JOBS = {
@@ -23,6 +23,9 @@ JOBS = {
     "model_list": reporting.model_list,
     "publish_wide_forecast": reporting.publish_wide_forecast,
     "forecast_accuracy": reporting.forecast_accuracy,
+    "forecast_revisions": reporting.forecast_revisions,
+    "refresh_forecast_actuals": reporting.refresh_forecast_actuals,
+    "unmatched_codes": profile.unmatched_codes,
 }
 
 
@@ -32,7 +35,8 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("name", ["rolling_folds", "seasonal_naive_backtest", "publish_wide_forecast",
-                                  "current_plan", "forecast_accuracy"])
+                                  "current_plan", "forecast_accuracy", "forecast_revisions",
+                                  "refresh_forecast_actuals", "unmatched_codes"])
 def test_job_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     assert_same(JOBS[name](spark, odd), reference_sql(name), odd)
@@ -91,3 +95,28 @@ def test_fold_gates_at_53_and_54_rows(spark):
     got = folds.collect()
     assert {r.product_code for r in got} == {"ok"} and len(got) == 6
     assert all(r.n_train == 12 for r in got)
+
+
+def test_revisions_pass_over_runs_without_a_value_and_runs_of_the_same_time(spark):
+    from panelforge.operators.reporting import forecast_revisions
+
+    month, early, late, last = dt.date(2025, 7, 31), *(dt.datetime(2025, 6, d) for d in (1, 2, 3))
+    rows = [("a", early, 1.0), ("b", early, 2.0), ("c", late, None), ("c", late, float("nan")),
+            ("d", last, 5.0), ("d", last, 4.0), ("d", last, 5.0)]
+    long = spark.createDataFrame([("AA", "p", month, "m", *r) for r in rows],
+                                 "market_code string, product_code string, ds date, tsmodel string, "
+                                 "reporting string, runtime_timestamp timestamp_ntz, value double")
+    got = {r.reporting: (r.value, r.previous_runtime, r.previous_value, r.change)
+           for r in forecast_revisions(long).collect()}
+    assert got == {"a": (1.0, None, None, None), "b": (2.0, None, None, None),
+                   "c": (None, early, 2.0, None), "d": (5.0, early, 2.0, 3.0)}
+
+
+def test_refreshing_actuals_twice_changes_nothing(spark, small_dir):
+    from panelforge.operators.reporting import refresh_actuals
+    from panelforge.plans.panel import load_current_panel
+
+    once = reporting.refresh_forecast_actuals(spark, small_dir, "refreshed_report")
+    assert spark.table("refreshed_report").count() > 0
+    twice = refresh_actuals(once, load_current_panel(spark, small_dir))
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()

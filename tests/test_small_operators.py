@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from panelforge.operators import reporting, series
+from panelforge.operators import codes, reporting, series
 
 
 def test_distinct_last_observed_and_cutoffs(spark):
@@ -28,3 +28,16 @@ def test_merge_keeps_keys_from_any_model(spark):
     conf = reporting.conform_forecast(reporting.merge_forecasts({"one": a, "two": b}),
                                       {"one": "LightGBM"}, ["unique_id", "ds", "LightGBM", "two"])
     assert conf.columns == ["unique_id", "ds", "LightGBM", "two"]
+
+
+def test_codes_are_suggested_only_when_one_master_code_is_alike(spark):
+    master = spark.createDataFrame([("MX",), ("NA",), ("Ab",), ("aB",)], "market_code string")
+    seen = ["MX", "mx", "MX ", "mx", "na", "AB", "", "??", None, "Ab"]
+    df = spark.createDataFrame(list(enumerate(seen)), "id int, market_code string")
+    found = codes.unmatched_codes({"t": df}, {"market_code": master}).collect()
+    assert {r.code: (r.n_rows, r.suggested_code) for r in found} == {
+        "mx": (2, "MX"), "MX ": (1, "MX"), "na": (1, "NA"), "AB": (1, None), "": (1, None), "??": (1, None)}
+    known = codes.with_known_codes(df, "market_code", master)
+    assert known.columns == df.columns
+    assert {r.id: r.market_code for r in known.collect()} == {
+        0: "MX", 1: "MX", 2: "MX", 3: "MX", 4: "NA", 9: "Ab"}
