@@ -14,7 +14,7 @@ JOB_MODULES = (panel, profile, backtest, reporting, ingest, stream, diagnostics,
 
 EXCLUDED = {"load_current_panel", "fit_partitions", "history", "panel_matrix", "fold_summary",
             "panel_folds", "seasonal_naive_backtest_rows", "coefficient_frame", "read_upload_lines",
-            "last_month_end", "holdout_errors", "model_forecasts", "append_run"}
+            "last_month_end", "holdout_errors", "model_forecasts", "append_run", "outlook"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

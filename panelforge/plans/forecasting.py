@@ -19,11 +19,13 @@ from panelforge import REGRESSORS, SERIES_KEYS
 from panelforge.forecast import custom, models, per_series
 from panelforge.forecast import global_models as gm
 from panelforge.functions.cycles import cycle_label, parse_cycle
+from panelforge.operators import codes
 from panelforge.operators.regression import complete_rows
 from panelforge.operators.reporting import publish_wide_view
 from panelforge.session import output_dir
+from panelforge.sources.current import current_panel as reduce_current
 from panelforge.sources.current import current_plan as reduce_plan
-from panelforge.sources.tables import read_table, store_intermediate
+from panelforge.sources.tables import publish_table, read_table, store_intermediate
 from panelforge.operators.features import training_matrix as build_matrix
 from panelforge.plans.panel import fit_partitions, load_current_panel, Y_ONLY
 from panelforge.plans.reporting import LONG_COLUMNS
@@ -59,6 +61,15 @@ def damped_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_series.damped_trend(history(spark, data_dir))
 
 
+def damped_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the damped local trend model of every series once and report how each fit ended:
+    the models are written as ``damped_trend_models``, and the forecasts predicted from
+    that table as ``damped_trend_forecasts``."""
+    fitted = publish_table(spark, per_series.damped_trend_models(history(spark, data_dir)), "damped_trend_models")
+    publish_table(spark, per_series.forecast_from_models(fitted), "damped_trend_forecasts")
+    return fitted.select(*KEYS, "nobs", "last_ds", "status", "error", "level_rate", "slope_rate", "season_rate")
+
+
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA (1,1,1)(1,1,1,12) parameters and fit statistics per series."""
     return per_series.sarima_fits(history(spark, data_dir))
@@ -211,6 +222,42 @@ def combined_forecast(spark: SparkSession, data_dir: str, run_time: dt.datetime
     return wide.select(*KEYS, "ds", *COMBINED_MODELS)
 
 
+def outlook(forecasts: DataFrame, panel: DataFrame, groups: DataFrame, by: list[str],
+            last_month: dt.date) -> DataFrame:
+    """Sums of the long ``forecasts`` by the columns ``by`` of ``groups`` (one row per series),
+    month and model, beside the sums of the months a year earlier.
+
+    Only live series count: those whose last value in ``panel`` is that of ``last_month``."""
+    known = panel.filter("y is not null")
+    live = known.groupBy(*KEYS).agg(F.max("ds").alias("last")).filter(F.col("last") == F.lit(last_month))
+    a_year_on = known.select(*KEYS, F.last_day(F.add_months("ds", 12)).alias("ds"), F.col("y").alias("last_year"))
+    rows = (forecasts.join(live.select(*KEYS), KEYS).join(a_year_on, [*KEYS, "ds"], "left").join(groups, KEYS))
+    return rows.groupBy(*by, "ds", "tsmodel").agg(
+        F.count(F.lit(1)).alias("n_series"), F.count("value").alias("n_forecast"),
+        F.sum("value").alias("value"), F.sum("last_year").alias("last_year"))
+
+
+def regional_outlook(spark: SparkSession, data_dir: str,
+                     last_month: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Five models' forecasts of all live series by region and product family, beside the
+    same months of last year.
+
+    Misspelt market and product codes count for the code they mean; all codes that the
+    master tables lack are written as the ``unmatched_volume_codes`` table."""
+    markets = read_table(spark, data_dir, "markets", ["market_code", "region_code"])
+    products = read_table(spark, data_dir, "products", ["product_code", "family"])
+    masters = {"market_code": markets, "product_code": products}
+    volumes = read_table(spark, data_dir, "volume_obs", [*KEYS, "ds", "y", "loaded_at"])
+    publish_table(spark, codes.unmatched_codes({"volume_obs": volumes}, masters), "unmatched_volume_codes")
+    for column, master in masters.items():
+        volumes = codes.with_known_codes(volumes, column, master)
+    panel = store_intermediate(spark, reduce_current(volumes, values=Y_ONLY), "outlook_panel")
+    long = model_forecasts(spark, panel, 12, fit_partitions(spark, data_dir))
+    groups = (panel.select(*KEYS).distinct().join(markets, "market_code")
+              .join(products.withColumn("family", codes.plain_form("family")), "product_code"))
+    return outlook(long, panel, groups, ["region_code", "family"], last_month)
+
+
 def cycle_forecast_report(spark: SparkSession, data_dir: str, reporting: str = "2025MF6",
                           run_time: dt.datetime = dt.datetime(2025, 7, 15, 6),
                           view_name: str = "cycle_forecast") -> DataFrame:
