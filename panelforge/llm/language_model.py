@@ -25,6 +25,8 @@ from panelforge.llm.storage import new_folder, read_table
 END, START = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bytes of text per shard, and tokens that a worker sums up before it passes them on.
 SHARD_BYTES, BUFFER = 8 << 20, 2_000_000
+#: Bytes of text that are looked up together: so many per shard, within these bounds.
+LOOKUP_BYTES, LOOKUP_BOUNDS = 2048, (1 << 18, 1 << 22)
 #: Of each word as a context: tokens after it, words seen once, twice, three times,
 #: four times and at all after it; then words seen before it.
 STATISTICS = ("total", "once", "twice", "thrice", "four", "after", "before")
@@ -103,7 +105,13 @@ def save(folder: str, name: str, shard: int, values: np.ndarray) -> None:
     os.replace(part, path)
 
 
-@lru_cache(4096)
+def lookup_bytes(bits: int) -> int:
+    """Size of the groups of texts that are looked up together.  Every group visits every
+    shard, so groups of one size would cost more per text the larger the corpus is."""
+    return int(np.clip(LOOKUP_BYTES << bits, *LOOKUP_BOUNDS))
+
+
+@lru_cache(None)  # one entry per array of the model: a bounded cache would drop each before its next use
 def load(folder: str, name: str, shard: int, kind: type) -> np.ndarray:
     path = f"{folder}/{name}-{shard}"
     return np.memmap(path, kind, "r") if os.path.exists(path) and os.path.getsize(path) else np.empty(0, kind)
@@ -216,11 +224,12 @@ def discounts(n: np.ndarray) -> tuple[float, float, float]:
     return tuple(float(np.clip(k + 1 - (k + 1) * y * n[k + 1] / n[k], 0.05 * (k + 1), k + 0.95)) for k in range(3))
 
 
-def _count(bits: int, keys_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> Callable:
+def _count(bits: int, keys_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+           group_bytes: int = LOOKUP_BOUNDS[0]) -> Callable:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for _, group in text_groups(batch["text"].tolist()):
+            for _, group in text_groups(batch["text"].tolist(), group_bytes):
                 held.append(summed(*keys_of(group)))
                 size += len(held[-1][0])
                 if size > BUFFER:
@@ -288,7 +297,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         before = stats[:, -1]
         return pd.DataFrame([[*stats[:, 1:5].sum(axis=0, dtype=np.int64), *((before == k).sum() for k in range(1, 5)), (before > 2).sum(), before.sum(dtype=np.int64)]], columns=[f"c{k}" for k in range(10)])
 
-    pairs = texts.mapInPandas(_count(bits, keys_of_pairs), PARTS).groupBy("shard").applyInPandas(keep_pairs, PARTS)
+    pairs = texts.mapInPandas(_count(bits, keys_of_pairs, lookup_bytes(bits)), PARTS).groupBy("shard").applyInPandas(keep_pairs, PARTS)
     sums = pairs.groupBy("shard").applyInPandas(keep_statistics, ", ".join(f"c{k} long" for k in range(10))).toPandas().sum().to_numpy()
     if not model.tokens:
         return model
@@ -304,7 +313,7 @@ def scores(model: Model, text: str = "text") -> Column:
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        parts = [model.score(group) for _, group in text_groups(texts.tolist())]
+        parts = [model.score(group) for _, group in text_groups(texts.tolist(), lookup_bytes(model.bits))]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score"])
 
     return scored(F.col(text).cast("binary"))

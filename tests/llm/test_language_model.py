@@ -72,3 +72,9 @@ def test_nothing_to_learn_from(spark):
     model = lm.train(docs)
     assert docs.select(lm.scores(model)).count() == 0
     assert model.score([b"some words"])["score"].tolist() == [0.0]
+
+
+def test_lookups_per_text_do_not_grow_with_the_shards():
+    sizes = [lm.lookup_bytes(bits) for bits in (1, 6, 10, 11)]
+    assert sizes == [1 << 18, 1 << 18, 1 << 21, 1 << 22]
+    assert lm.load.cache_info().maxsize is None
