@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge import SERIES_KEYS
+from panelforge.forecast.per_series import map_series
 from panelforge.functions.columns import month_ends_after
 
 
@@ -45,22 +46,15 @@ class SeasonalNaive:
 def fit_models(history: DataFrame, forecaster, keys: Sequence[str] = SERIES_KEYS,
                time_col: str = "ds", target: str = "y") -> DataFrame:
     """One row per series: keys, origin (last date), nobs and ``params`` (JSON)."""
-    keys = list(keys)
-    schema = ", ".join(f"{k} string" for k in keys) + ", origin date, nobs bigint, params string"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time_col)
-        y = pdf[target].to_numpy(dtype=float)
+    def params(y: np.ndarray) -> str | None:
         try:
-            params = json.dumps(forecaster.fit(y))
+            return json.dumps(forecaster.fit(y))
         except Exception:  # a series whose model fails has no parameters and no forecast
-            params = None
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(origin=pdf[time_col].iloc[-1], nobs=len(y), params=params)
-        return pd.DataFrame([row])
+            return None
 
-    h = history.filter(F.col(target).isNotNull()).select(*keys, time_col, target)
-    return h.groupBy(*keys).applyInPandas(run, schema)
+    fitted = map_series(history, lambda ys: pd.DataFrame({"params": pd.Series([params(y) for y in ys], dtype=object)}),
+                        "params string", keys, time_col, target)
+    return fitted.select(*keys, F.col("last_ds").alias("origin"), "nobs", "params")
 
 
 def predict_models(model_table: DataFrame, forecaster, horizon: int = 12,
