@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelforge import SERIES_KEYS
 from panelforge.operators import series as ser
-from panelforge.plans.panel import load_current_panel, Y_ONLY
+from panelforge.plans.panel import fit_partitions, load_current_panel, Y_ONLY
 
 KEYS = list(SERIES_KEYS)
 
@@ -68,4 +68,5 @@ def seasonal_naive_backtest_rows(cp: DataFrame, season: int = 12) -> DataFrame:
 
 def seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling six-fold backtest of the seasonal naive forecaster."""
-    return seasonal_naive_backtest_rows(load_current_panel(spark, data_dir, values=Y_ONLY))
+    return seasonal_naive_backtest_rows(load_current_panel(
+        spark, data_dir, partitions=fit_partitions(spark, data_dir), values=Y_ONLY))

@@ -120,3 +120,13 @@ def test_refreshing_actuals_twice_changes_nothing(spark, small_dir):
     assert spark.table("refreshed_report").count() > 0
     twice = refresh_actuals(once, load_current_panel(spark, small_dir))
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_tasks_of_the_naive_backtest_grow_with_the_series(spark, small_dir, monkeypatch):
+    from panelforge.plans import backtest, panel
+
+    monkeypatch.setattr(panel, "SERIES_PER_TASK", 1)
+    tasks = panel.fit_partitions(spark, small_dir)
+    assert tasks > 8
+    plan = backtest.seasonal_naive_backtest(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan, plan
